@@ -1,0 +1,19 @@
+-- Per-phone upload, download and total bytes over valid gateway lines.
+WITH split AS (
+    SELECT string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f, line
+    FROM traffic_log
+    WHERE line IS NOT NULL
+), parsed AS (
+    SELECT f[2] AS phone,
+           CASE WHEN regexp_full_match(f[len(f) - 2], '[+-]?[0-9]+') THEN TRY_CAST(f[len(f) - 2] AS BIGINT) END AS up_flow,
+           CASE WHEN regexp_full_match(f[len(f) - 1], '[+-]?[0-9]+') THEN TRY_CAST(f[len(f) - 1] AS BIGINT) END AS down_flow
+    FROM split
+    WHERE regexp_replace(line, '\t+$', '') <> '' AND len(f) >= 3
+)
+SELECT phone,
+       CAST(sum(up_flow) AS BIGINT) AS up_flow,
+       CAST(sum(down_flow) AS BIGINT) AS down_flow,
+       CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS sum_flow
+FROM parsed
+WHERE up_flow IS NOT NULL AND down_flow IS NOT NULL
+GROUP BY phone
