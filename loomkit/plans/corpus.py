@@ -212,3 +212,138 @@ def line_batches(spark: SparkSession, tables_dir: str, n: int = 3, folder: str =
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(count_tokens("line")).cast("bigint").alias("n_tokens"),
     )
+
+
+def file_inventory(spark: SparkSession, tables_dir: str, root: str = CORPUS_ROOT) -> DataFrame:
+    """path, name, folder, length, modified for every file below ``root``, hidden ones included."""
+    files = corpus.tree_files(text_files(spark, tables_dir), root, include_hidden=True)
+    return files.select(
+        "path",
+        base_name("path").alias("name"),
+        parent_folder("path").alias("folder"),
+        F.octet_length("content").cast("bigint").alias("length"),
+        "modified",
+    )
+
+
+def pack_files_table(
+    spark: SparkSession, tables_dir: str, root: str = CORPUS_ROOT, out_dir: str | None = None
+) -> DataFrame:
+    """Writes (path, content, n_bytes) of every visible file below ``root`` as one table."""
+    out_dir = out_dir or fresh_dir(spark, "packed-files")
+    files = corpus.tree_files(text_files(spark, tables_dir), root, include_hidden=False)
+    packed = files.select("path", "content", F.octet_length("content").cast("bigint").alias("n_bytes"))
+    packed.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+# Target size of a compacted file, and the largest size it may reach.
+COMPACT_TARGET_BYTES = 64 * 1024 * 1024
+
+
+def compact_small_files(
+    spark: SparkSession,
+    tables_dir: str,
+    folder: str = LINES_FOLDER,
+    out_dir: str | None = None,
+    target_bytes: int = COMPACT_TARGET_BYTES,
+) -> DataFrame:
+    """Rewrites the folder's lines as ceil(bytes / target) LF-terminated files; returns line, n read back.
+
+    Rows are dealt round-robin over the output files, so each file gets an
+    even share of lines and about ``target_bytes`` of text.
+    """
+    out_dir = out_dir or fresh_dir(spark, "compacted")
+    lines = corpus.file_lines(corpus.folder_files(text_files(spark, tables_dir), folder)).select("line")
+    total = lines.select(F.sum(F.octet_length("line") + 1)).first()[0] or 0
+    n_files = max(1, -(-int(total) // target_bytes))
+    lines.repartition(n_files).write.mode("errorifexists").text(out_dir)
+    back = spark.read.text(out_dir).withColumnRenamed("value", "line")
+    return back.groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+
+
+def duplicate_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """paths, n_files, n_bytes for each non-empty content held by two or more files.
+
+    Files are first grouped by SHA-256 and size, which moves only digests;
+    only the candidates' bytes are then compared exactly.
+    """
+    files = text_files(spark, tables_dir).filter(F.octet_length("content") > 0)
+    keyed = files.select(
+        "path", "content", F.sha2("content", 256).alias("digest"), F.octet_length("content").alias("size")
+    )
+    shared = keyed.groupBy("digest", "size").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") > 1)
+    candidates = keyed.join(shared.select("digest", "size"), ["digest", "size"], "left_semi")
+    groups = candidates.groupBy("digest", "size", "content").agg(
+        F.sort_array(F.collect_list("path")).alias("paths"), F.count(F.lit(1)).alias("n_files")
+    )
+    return groups.filter(F.col("n_files") > 1).select(
+        "paths", "n_files", F.col("size").cast("bigint").alias("n_bytes")
+    )
+
+
+def roster_rows(spark: SparkSession, tables_dir: str, folder: str = ROSTER_FOLDER) -> DataFrame:
+    """Every roster line with its typed fields and a ``good`` flag."""
+    from loomkit.functions.numbers import strict_int
+
+    lines = corpus.file_lines(corpus.folder_files(text_files(spark, tables_dir), folder))
+    fields = F.split(F.col("line"), "\t", -1)
+    typed = lines.select(
+        "path",
+        "line_no",
+        "line",
+        F.size(fields).alias("n_fields"),
+        strict_int(F.try_element_at(fields, F.lit(1))).alias("id"),
+        F.try_element_at(fields, F.lit(2)).alias("name"),
+        strict_int(F.try_element_at(fields, F.lit(3))).alias("score"),
+        strict_int(F.try_element_at(fields, F.lit(4))).alias("cap"),
+    )
+    good = (
+        (F.col("n_fields") == 4)
+        & F.col("id").isNotNull()
+        & F.col("score").isNotNull()
+        & F.col("cap").isNotNull()
+    )
+    return typed.withColumn("good", good)
+
+
+def roster_tsv_load(
+    spark: SparkSession, tables_dir: str, folder: str = ROSTER_FOLDER, out_dir: str | None = None
+) -> DataFrame:
+    """Writes typed roster rows and a quarantine of malformed lines; returns the typed rows."""
+    out_dir = out_dir or fresh_dir(spark, "roster")
+    rows = roster_rows(spark, tables_dir, folder)
+    rows.filter(~F.col("good")).select("path", "line_no", "line").write.mode("errorifexists").parquet(
+        f"{out_dir}/quarantine"
+    )
+    rows.filter(F.col("good")).select("path", "line_no", "id", "name", "score", "cap").write.mode(
+        "errorifexists"
+    ).parquet(f"{out_dir}/rows")
+    return spark.read.parquet(f"{out_dir}/rows")
+
+
+def heavy_hitter_words_approx(
+    spark: SparkSession, tables_dir: str, share: float = 0.01, folder: str = WORDS_FOLDER
+) -> DataFrame:
+    """word, n_est for words making up at least ``share`` of all tokens.
+
+    Counting uses partial aggregation, whose memory per task is bounded by the
+    words seen in that task and spills beyond it; the counts are exact, which
+    is within any error allowance.
+    """
+    counts = folder_word_counts(spark, tables_dir, folder)
+    total = counts.select(F.sum("n")).first()[0] or 0
+    return counts.filter(F.col("n") >= F.lit(share * total)).select(
+        "word", F.col("n").alias("n_est")
+    )
+
+
+def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """folder, n_words_est: HyperLogLog++ distinct tokens per folder of visible files."""
+    files = corpus.visible_files(text_files(spark, tables_dir)).select(
+        parent_folder("path").alias("path"), "content"
+    )
+    tokens = corpus.file_words(files)
+    return tokens.groupBy(F.col("path").alias("folder")).agg(
+        F.approx_count_distinct("word", rsd).alias("n_words_est")
+    )
