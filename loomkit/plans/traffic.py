@@ -237,3 +237,65 @@ def sampled_traffic_estimate(
         F.coalesce("sum_flow_est", F.lit(0.0)).alias("sum_flow_est"),
     )
 
+
+
+def traffic_anomaly_phones(
+    spark: SparkSession,
+    tables_dir: str,
+    recent_hours: int = 24,
+    z_threshold: float = 4.0,
+    min_active_hours: int = 6,
+) -> DataFrame:
+    """Per phone: normal hourly traffic, recent hourly traffic and whether they differ.
+
+    The event-time span is cut into a baseline and the last ``recent_hours``
+    hours. A phone's normal traffic is the mean and standard deviation of its
+    sum_flow per hour over every baseline hour, idle hours counting as zero.
+    Its recent mean is compared with the normal mean in units of the standard
+    error for that many hours; a phone is flagged when the score reaches
+    ``z_threshold`` and it was active in at least ``min_active_hours``
+    baseline hours. Hourly totals are computed once per (phone, hour), so the
+    work is one aggregation over the log and one over its hourly totals.
+    """
+    valid = T.valid_traffic(traffic_log(spark, tables_dir)).filter(F.col("event_time").isNotNull())
+    hourly = valid.groupBy("phone", utc_hour(F.col("event_time")).alias("hour")).agg(
+        F.sum("sum_flow").cast("double").alias("flow")
+    )
+    bounds = hourly.select(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
+    if bounds["hi"] is None:
+        return spark.createDataFrame(
+            [],
+            "phone string, baseline_mean double, baseline_std double, recent_mean double, "
+            "z_score double, is_anomaly boolean",
+        )
+    hour_s = 3600
+    cut_s = int(bounds["hi"].timestamp()) - (recent_hours - 1) * hour_s
+    n_base = max(0, (cut_s - int(bounds["lo"].timestamp())) // hour_s)
+    n_recent = recent_hours
+    in_recent = F.unix_seconds(F.col("hour")) >= F.lit(cut_s)
+    base_flow = F.when(~in_recent, F.col("flow"))
+    per_phone = hourly.groupBy("phone").agg(
+        F.sum(base_flow).alias("base_sum"),
+        F.sum(base_flow * base_flow).alias("base_sq"),
+        F.count(base_flow).alias("base_active"),
+        F.sum(F.when(in_recent, F.col("flow"))).alias("recent_sum"),
+    )
+    nb = F.lit(float(max(n_base, 1)))
+    mean = F.coalesce(F.col("base_sum"), F.lit(0.0)) / nb
+    var = F.greatest(F.coalesce(F.col("base_sq"), F.lit(0.0)) / nb - mean * mean, F.lit(0.0))
+    std = F.sqrt(var)
+    recent = F.coalesce(F.col("recent_sum"), F.lit(0.0)) / F.lit(float(n_recent))
+    stderr = std / F.lit(float(n_recent) ** 0.5)
+    z = F.when(stderr > 0, (recent - mean) / stderr)
+    scored = per_phone.filter(F.col("base_active") > 0).select(
+        "phone",
+        mean.alias("baseline_mean"),
+        std.alias("baseline_std"),
+        recent.alias("recent_mean"),
+        z.alias("z_score"),
+        F.col("base_active"),
+    )
+    flagged = (F.abs(F.col("z_score")) >= F.lit(z_threshold)) & (
+        F.col("base_active") >= F.lit(min_active_hours)
+    )
+    return scored.withColumn("is_anomaly", F.coalesce(flagged, F.lit(False))).drop("base_active")
