@@ -195,6 +195,7 @@ def pagerank(
     damping: float = 0.85,
     rel_tol: float = 1e-7,
     max_rounds: int = 1000,
+    checkpoint_every: int = 1,
 ) -> DataFrame:
     """person, rank: PageRank over directed edges, dangling rank spread evenly.
 
@@ -202,49 +203,78 @@ def pagerank(
     with D the rank held by names listing nobody. After a round whose total
     absolute change is delta, the remaining total error is at most
     delta * d / (1 - d), while no rank is below (1 - d) / N; rounds stop once
-    that bound is under ``rel_tol`` of the smallest possible rank. Each round's
-    ranks are written to the checkpoint folder, which keeps the plan small.
+    that bound is under ``rel_tol`` of the smallest possible rank.
+
+    The edge table is hash-partitioned by source once and never moves again;
+    each round re-partitions only the ranks (one row per node) the same way,
+    so the join with the edges is local. Contributions are summed per target
+    with partial aggregation before their shuffle, so a node listed by very
+    many others costs one row per task. Every node also has a self-edge of
+    weight 0 that carries its old rank and whether it is dangling, so a round
+    reads the previous ranks once. Rounds are cached and written to the
+    checkpoint folder every ``checkpoint_every`` rounds, which keeps the plan
+    short and bounds what a lost executor costs.
     """
-    ensure_checkpoint_dir(e.sparkSession)
+    spark = e.sparkSession
+    ensure_checkpoint_dir(spark)
     n = names.count()
     if n == 0:
         return names.select("person", F.lit(0.0).alias("rank"))
     tol = rel_tol * (1.0 - damping) ** 2 / (damping * n)
     out_deg = e.groupBy("person").agg(F.count(F.lit(1)).alias("out"))
-    weighted = e.join(out_deg, "person").select(
-        F.col("person").alias("src"), F.col("friend").alias("person"), (1.0 / F.col("out")).alias("w")
-    ).checkpoint()
+    links = e.join(out_deg, "person").select(
+        F.col("person").alias("src"),
+        F.col("friend").alias("dst"),
+        (1.0 / F.col("out")).alias("w"),
+        F.lit(False).alias("is_self"),
+        F.lit(False).alias("dangling"),
+    )
+    selves = names.join(out_deg, "person", "left").select(
+        F.col("person").alias("src"),
+        F.col("person").alias("dst"),
+        F.lit(0.0).alias("w"),
+        F.lit(True).alias("is_self"),
+        F.col("out").isNull().alias("dangling"),
+    )
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    graph_edges = links.unionByName(selves).repartition(parts, "src").checkpoint()
     ranks = (
-        names.join(out_deg, "person", "left")
-        .select("person", F.col("out").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))
+        names.select(F.col("person").alias("src"), F.lit(1.0 / n).alias("rank"))
+        .repartition(parts, "src")
         .checkpoint()
     )
-    dangling = ranks.filter("dangling").select(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
-        flow = (
-            weighted.join(ranks.select(F.col("person").alias("src"), "rank"), "src")
-            .groupBy("person")
-            .agg(F.sum(F.col("w") * F.col("rank")).alias("inflow"))
-        )
+    dangling = (
+        selves.filter("dangling").count() / n
+    )
+    previous = None
+    for i in range(max_rounds):
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(flow, "person", "left").select(
-            "person",
-            "dangling",
-            (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("old"),
+        moved = graph_edges.join(ranks, "src").groupBy("dst").agg(
+            F.sum(F.col("w") * F.col("rank")).alias("inflow"),
+            F.sum(F.when(F.col("is_self"), F.col("rank"))).alias("old"),
+            F.max("dangling").alias("dangling"),
         )
-        new = new.checkpoint()
+        new = moved.select(
+            F.col("dst").alias("src"),
+            (F.lit(base) + damping * F.col("inflow")).alias("rank"),
+            "old",
+            "dangling",
+        ).repartition(parts, "src")
+        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
         stats = new.select(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
         ).first()
-        ranks = new.drop("old")
+        if previous is not None:
+            previous.unpersist()
+        previous = new
+        ranks = new.select("src", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
     else:
         raise RuntimeError("PageRank did not converge")
-    return ranks.select("person", "rank")
+    return ranks.select(F.col("src").alias("person"), "rank")
 
 
 def hops_from(e: DataFrame, start: str, max_rounds: int = 100000) -> DataFrame:

@@ -80,8 +80,12 @@ def merge_words_day(files: DataFrame, store: TotalsStore, day: dt.date) -> bool:
     seen = store.seen_ids()
     if seen is not None:
         todays = todays.join(seen, "path", "left_anti")
-    partial = word_count(corpus.file_words(todays))
-    return store.merge(day.isoformat(), partial, seen=todays.select("path"))
+    todays = todays.persist()
+    try:
+        partial = word_count(corpus.file_words(todays))
+        return store.merge(day.isoformat(), partial, seen=todays.select("path"))
+    finally:
+        todays.unpersist()
 
 
 def word_count_incremental(
@@ -115,13 +119,17 @@ def merge_orders_day(lines: DataFrame, store: TotalsStore, day: dt.date) -> bool
     seen = store.seen_ids()
     if seen is not None:
         todays = todays.join(seen, "line_id", "left_anti")
-    partial = todays.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum("amount").cast("decimal(20,1)").alias("amount"),
-        F.max("entered_at").alias("last_entered"),
-    )
-    return store.merge(day.isoformat(), partial, seen=todays.select("line_id"))
+    todays = todays.persist()
+    try:
+        partial = todays.groupBy("order_id").agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.sum("quantity").cast("bigint").alias("quantity"),
+            F.sum("amount").cast("decimal(20,1)").alias("amount"),
+            F.max("entered_at").alias("last_entered"),
+        )
+        return store.merge(day.isoformat(), partial, seen=todays.select("line_id"))
+    finally:
+        todays.unpersist()
 
 
 def order_totals_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
