@@ -172,3 +172,13 @@ SELECT DISTINCT log_id, source_file, timezone('UTC', event_time) AS event_time,
        timezone('UTC', ingest_time) AS ingest_time, line
 FROM traffic_log
 """
+
+TRAFFIC_QUARANTINE_STREAM_SQL = (
+    "SELECT log_id, line, reason FROM (" + TRAFFIC_QUARANTINE_SQL + ")"
+)
+
+BUCKET_FILE_LAYOUT_SQL = (
+    "SELECT bucket, phone, row_number() OVER (PARTITION BY bucket ORDER BY phone) AS position FROM ("
+    + PREFIX_TOTALS_SQL
+    + ")"
+)
