@@ -115,7 +115,7 @@ def merge_orders_day(lines: DataFrame, store: TotalsStore, day: dt.date) -> bool
     """Adds the day's order lines, each line_id once and never again."""
     if store.has_batch(day.isoformat()):
         return False
-    todays = lines.filter(on_day(F.col("entered_at"), day)).dropDuplicates(["line_id"])
+    todays = lines.filter(on_day(F.col("entered_at"), day)).distinct()
     seen = store.seen_ids()
     if seen is not None:
         todays = todays.join(seen, "line_id", "left_anti")

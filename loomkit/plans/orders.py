@@ -25,9 +25,17 @@ def products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "products")
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per line_id (copies are identical)."""
-    return lines.dropDuplicates(["line_id"])
+def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """One row per line_id, with line_id and the given columns (default: all).
+
+    Rows sharing a line_id are identical copies, so a distinct over the
+    chosen columns (line_id among them) is one row per line. A distinct is a
+    hash aggregation, cheaper than keeping the first row per id, and only
+    the chosen columns are read and shuffled.
+    """
+    if columns:
+        lines = lines.select("line_id", *[c for c in columns if c != "line_id"])
+    return lines.distinct()
 
 
 def _named_lines(spark: SparkSession, tables_dir: str, map_side: bool) -> DataFrame:
@@ -69,9 +77,9 @@ def top_lines_per_order(spark: SparkSession, tables_dir: str, k: int = 3) -> Dat
     ranked = top_per_group(
         lines.select("order_id", "line_id", "product_id", "amount"), ["order_id"], order, k, dense=True
     )
-    return ranked.dropDuplicates(["order_id", "rank"]).select(
+    return ranked.select(
         "order_id", F.col("rank").cast("int").alias("rank"), "line_id", "product_id", "amount"
-    )
+    ).distinct()
 
 
 def top_product_name_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +91,9 @@ def top_product_name_per_order(spark: SparkSession, tables_dir: str) -> DataFram
 
 def order_revenue_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """product_id, n_lines, n_orders, quantity, amount, known."""
-    lines = distinct_lines(order_lines(spark, tables_dir)).filter(F.col("product_id").isNotNull())
+    lines = distinct_lines(
+        order_lines(spark, tables_dir), "order_id", "product_id", "quantity", "amount"
+    ).filter(F.col("product_id").isNotNull())
     agg = lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("order_id").alias("n_orders"),
@@ -96,7 +106,7 @@ def order_revenue_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """line_id, order_id, product_id, reason for lines with a null or unknown product."""
-    lines = distinct_lines(order_lines(spark, tables_dir)).select("line_id", "order_id", "product_id")
+    lines = distinct_lines(order_lines(spark, tables_dir), "order_id", "product_id")
     missing = lines.filter(F.col("product_id").isNull()).withColumn("reason", F.lit("null_product"))
     ids = products(spark, tables_dir).select("product_id")
     unknown = (

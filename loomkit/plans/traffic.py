@@ -152,10 +152,14 @@ def redelivered_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def traffic_log_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Writes the log with each log_id once (copies are identical) and returns it."""
+    """Writes the log with each log_id once and returns it.
+
+    Rows sharing a log_id are identical copies, so distinct rows are exactly
+    one row per log_id; a distinct is a hash aggregation on the whole row.
+    """
     out_dir = out_dir or fresh_dir(spark, "traffic-dedup")
     log = traffic_log(spark, tables_dir)
-    log.dropDuplicates(["log_id"]).write.mode("errorifexists").parquet(out_dir)
+    log.distinct().write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

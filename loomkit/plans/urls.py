@@ -46,7 +46,9 @@ def route_urls_to_folders(
 
 def url_host_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """host, n_visits, n_urls (distinct trimmed urls) per lower-cased host."""
-    visits = url_visits(spark, tables_dir).dropDuplicates(["visit_id"]).filter(F.col("url").isNotNull())
+    visits = (
+        url_visits(spark, tables_dir).select("visit_id", "url").distinct().filter(F.col("url").isNotNull())
+    )
     hosts = visits.select(url_host(F.col("url")).alias("host"), trim_blanks(F.col("url")).alias("url"))
     return hosts.filter(F.col("host") != "").groupBy("host").agg(
         F.count(F.lit(1)).alias("n_visits"), F.count_distinct("url").alias("n_urls")
