@@ -40,24 +40,30 @@ def with_traffic_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     step does not use are pruned by the optimizer.
     """
     line = F.col(line_col)
-    fields = line_fields(line)
+    original = df.columns
+    # Split once, then derive every field from the array. The split sits in a
+    # one-row generator so that a later filter on the parsed columns is not
+    # pushed below it and does not redo the split.
+    split = df.select("*", F.explode(F.array(line_fields(line))).alias("_fields"))
+    fields = F.col("_fields")
     n = F.size(fields)
-    up = strict_long(F.try_element_at(fields, F.lit(-3)))
-    down = strict_long(F.try_element_at(fields, F.lit(-2)))
-    reason = (
-        F.when(line.isNull(), F.lit(NULL_LINE))
-        .when(n < 3, F.lit(TOO_FEW_FIELDS))
-        .when(up.isNull(), F.lit(BAD_UP))
-        .when(down.isNull(), F.lit(BAD_DOWN))
-    )
-    return df.select(
-        "*",
+    parsed = split.select(
+        *original,
+        n.alias("_n"),
         F.try_element_at(fields, F.lit(2)).alias("phone"),
-        up.alias("up_flow"),
-        down.alias("down_flow"),
+        strict_long(F.try_element_at(fields, F.lit(-3))).alias("up_flow"),
+        strict_long(F.try_element_at(fields, F.lit(-2))).alias("down_flow"),
         F.when(n >= 7, F.try_element_at(fields, F.lit(4))).otherwise(F.lit("")).alias("domain"),
         F.try_element_at(fields, F.lit(-1)).alias("status"),
-        reason.alias("reason"),
+    )
+    reason = (
+        F.when(F.col(line_col).isNull(), F.lit(NULL_LINE))
+        .when(F.col("_n") < 3, F.lit(TOO_FEW_FIELDS))
+        .when(F.col("up_flow").isNull(), F.lit(BAD_UP))
+        .when(F.col("down_flow").isNull(), F.lit(BAD_DOWN))
+    )
+    return parsed.select(
+        *original, "phone", "up_flow", "down_flow", "domain", "status", reason.alias("reason")
     )
 
 

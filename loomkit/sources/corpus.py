@@ -37,12 +37,17 @@ def visible_files(files: DataFrame) -> DataFrame:
     return files.filter(~is_hidden_name(base_name("path")))
 
 
+def decoded(files: DataFrame, *keep: str) -> DataFrame:
+    """The kept columns and ``text``, each file decoded once."""
+    return files.select(*keep, decode_utf8("content").alias("text"))
+
+
 def file_lines(files: DataFrame, *keep: str) -> DataFrame:
     """One row per decoded line: the kept columns, line_no (from 1) and line."""
-    cols = [F.col(c) for c in ("path", *keep) if c != "content"]
-    return files.select(
-        *cols, F.posexplode(split_lines(decode_utf8("content"))).alias("pos0", "line")
-    ).select(*cols, (F.col("pos0") + 1).cast("bigint").alias("line_no"), "line")
+    names = [c for c in ("path", *keep) if c != "content"]
+    return decoded(files, *names).select(
+        *names, F.posexplode(split_lines("text")).alias("pos0", "line")
+    ).select(*names, (F.col("pos0") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def line_tokens(lines: DataFrame, *keep: str) -> DataFrame:
@@ -61,7 +66,6 @@ def folder_tokens(files: DataFrame, folder: str) -> DataFrame:
 
 def file_words(files: DataFrame) -> DataFrame:
     """Tokens without positions (path, word): the cheap form for counting."""
-    text = decode_utf8("content")
-    return files.select(
-        "path", F.explode(split_lines(text)).alias("line")
+    return decoded(files, "path").select(
+        "path", F.explode(split_lines("text")).alias("line")
     ).select("path", F.explode(split_tokens("line")).alias("word"))
