@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomkit.operators.relational import MAX_BROADCAST_BYTES, estimated_bytes
 from loomkit.sinks.workspace import ensure_checkpoint_dir
 
 
@@ -193,9 +194,9 @@ def pagerank(
     e: DataFrame,
     names: DataFrame,
     damping: float = 0.85,
-    rel_tol: float = 1e-7,
+    rel_tol: float = 5e-7,
     max_rounds: int = 1000,
-    checkpoint_every: int = 1,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """person, rank: PageRank over directed edges, dangling rank spread evenly.
 
@@ -205,15 +206,16 @@ def pagerank(
     delta * d / (1 - d), while no rank is below (1 - d) / N; rounds stop once
     that bound is under ``rel_tol`` of the smallest possible rank.
 
-    The edge table is hash-partitioned by source once and never moves again;
-    each round re-partitions only the ranks (one row per node) the same way,
-    so the join with the edges is local. Contributions are summed per target
-    with partial aggregation before their shuffle, so a node listed by very
-    many others costs one row per task. Every node also has a self-edge of
-    weight 0 that carries its old rank and whether it is dangling, so a round
-    reads the previous ranks once. Rounds are cached and written to the
-    checkpoint folder every ``checkpoint_every`` rounds, which keeps the plan
-    short and bounds what a lost executor costs.
+    The edge table never moves after it is built. When the ranks table (one
+    row per node) measures under ``max_broadcast_bytes`` it is shipped to
+    every task; otherwise the edges are hash-partitioned by source once and
+    each round re-partitions only the ranks the same way, so the join with
+    the edges is local either way. Contributions are summed per target with
+    partial aggregation before their shuffle, so a node listed by very many
+    others costs one row per task. Every node also has a self-edge of weight 0
+    that carries its old rank and whether it is dangling, so a round reads
+    the previous ranks once. Each round is written to the checkpoint folder,
+    which keeps the plan short and bounds what a lost executor costs.
     """
     spark = e.sparkSession
     ensure_checkpoint_dir(spark)
@@ -237,19 +239,21 @@ def pagerank(
         F.col("out").isNull().alias("dangling"),
     )
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    graph_edges = links.unionByName(selves).repartition(parts, "src").checkpoint()
-    ranks = (
-        names.select(F.col("person").alias("src"), F.lit(1.0 / n).alias("rank"))
-        .repartition(parts, "src")
-        .checkpoint()
-    )
+    ranks = names.select(F.col("person").alias("src"), F.lit(1.0 / n).alias("rank"))
+    small = estimated_bytes(ranks) <= max_broadcast_bytes
+    graph_edges = links.unionByName(selves)
+    if not small:
+        graph_edges = graph_edges.repartition(parts, "src")
+        ranks = ranks.repartition(parts, "src")
+    graph_edges = graph_edges.checkpoint()
+    ranks = ranks.checkpoint()
     dangling = (
         selves.filter("dangling").count() / n
     )
-    previous = None
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         base = (1.0 - damping) / n + damping * dangling / n
-        moved = graph_edges.join(ranks, "src").groupBy("dst").agg(
+        shipped = F.broadcast(ranks) if small else ranks
+        moved = graph_edges.join(shipped, "src").groupBy("dst").agg(
             F.sum(F.col("w") * F.col("rank")).alias("inflow"),
             F.sum(F.when(F.col("is_self"), F.col("rank"))).alias("old"),
             F.max("dangling").alias("dangling"),
@@ -259,15 +263,14 @@ def pagerank(
             (F.lit(base) + damping * F.col("inflow")).alias("rank"),
             "old",
             "dangling",
-        ).repartition(parts, "src")
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
+        )
+        if not small:
+            new = new.repartition(parts, "src")
+        new = new.checkpoint()
         stats = new.select(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
         ).first()
-        if previous is not None:
-            previous.unpersist()
-        previous = new
         ranks = new.select("src", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
