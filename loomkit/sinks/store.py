@@ -10,14 +10,16 @@ merge costs work in proportion to that day's rows, not to the whole table.
 
 A batch already in the log is skipped. Ids recorded by committed batches (line
 ids, file paths) can be excluded from later batches, so nothing is counted
-twice even when rows are delivered again.
+twice even when rows are delivered again. A snapshot also gathers the ids
+recorded so far into one folder, so reading them touches at most
+``compact_every + 1`` folders however many batches have run.
 
 Layout below the store's root::
 
     _commits/       one small JSON file per commit: seq, batch, kind, data, seen
     delta-<uuid>/   partial totals of one batch
     snap-<uuid>/    a full snapshot
-    seen-<uuid>/    the ids merged by one batch (optional)
+    seen-<uuid>/    the ids merged by one batch, or all ids up to a snapshot
 """
 
 from __future__ import annotations
@@ -95,9 +97,21 @@ class TotalsStore:
             aggs.append(agg.cast(rows.schema[c].dataType).alias(c))
         return rows.groupBy(*self.keys).agg(*aggs)
 
+    def _live_seen(self) -> list[str]:
+        """The ids gathered by the latest snapshot and those recorded after it."""
+        paths: list[str] = []
+        for r in self.commits():
+            if not r["seen"]:
+                continue
+            if r["kind"] == "snapshot":
+                paths = [r["seen"]]
+            else:
+                paths.append(r["seen"])
+        return paths
+
     def seen_ids(self) -> DataFrame | None:
         """Ids recorded by committed batches, or None when there are none."""
-        paths = [r["seen"] for r in self.commits() if r["seen"]]
+        paths = self._live_seen()
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
@@ -131,4 +145,10 @@ class TotalsStore:
             return
         data = f"{self.root}/snap-{uuid.uuid4().hex}"
         current.write.mode("errorifexists").parquet(data)
-        self._append_log(self.commits()[-1]["batch"], "snapshot", data, None)
+        seen_dir = None
+        if len(self._live_seen()) > 1:
+            seen_dir = f"{self.root}/seen-{uuid.uuid4().hex}"
+            self.seen_ids().write.mode("errorifexists").parquet(seen_dir)
+        elif self._live_seen():
+            seen_dir = self._live_seen()[0]
+        self._append_log(self.commits()[-1]["batch"], "snapshot", data, seen_dir)

@@ -35,6 +35,20 @@ def test_store_sums_maxes_and_skips_reruns(spark, scratch):
     assert any(c["kind"] == "snapshot" for c in reopened.commits())
 
 
+def test_seen_ids_are_gathered_by_snapshots(spark, scratch):
+    root = str(scratch / "s")
+    store = TotalsStore(spark, root, ["k"], {"n": "sum"}, compact_every=2)
+    for day in range(1, 8):
+        ids = spark.createDataFrame([(day,), (100 + day,)], "line_id long")
+        assert store.merge(f"d{day}", spark.createDataFrame([("a", 2)], "k string, n long"), seen=ids)
+        assert len(store._live_seen()) <= 3
+    expected = sorted([(d,) for d in range(1, 8)] + [(100 + d,) for d in range(1, 8)])
+    assert sorted(rows(store.seen_ids())) == expected
+    reopened = TotalsStore(spark, root, ["k"], {"n": "sum"}, compact_every=2)
+    assert sorted(rows(reopened.seen_ids())) == expected
+    assert rows(reopened.current()) == [("a", 14)]
+
+
 def test_uncommitted_delta_is_invisible(spark, scratch):
     root = str(scratch / "s")
     store = TotalsStore(spark, root, ["k"], {"n": "sum"})
