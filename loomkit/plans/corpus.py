@@ -16,7 +16,7 @@ from loomkit.functions.text import count_tokens, decode_utf8, has_bom, split_lin
 from loomkit.operators import words
 from loomkit.operators.routing import with_hash_bucket
 from loomkit.sinks.files import part_number, read_tsv, write_bucket_files, write_tsv_file
-from loomkit.sinks.workspace import fresh_dir
+from loomkit.sinks.workspace import fresh_dir, materialize
 from loomkit.sources import corpus
 from loomkit.sources.tables import read_table
 
@@ -93,7 +93,7 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100, folder: str =
 
 def tfidf_per_file(spark: SparkSession, tables_dir: str, folder: str = WORDS_FOLDER) -> DataFrame:
     """path, word, n, tf, idf, tfidf over the folder's files with at least one token."""
-    per_file = word_count_per_file(spark, tables_dir, folder)
+    per_file = materialize(word_count_per_file(spark, tables_dir, folder))
     n_files = per_file.select(F.count_distinct("path")).first()[0]
     return words.tfidf(per_file, n_files)
 
@@ -331,7 +331,7 @@ def heavy_hitter_words_approx(
     words seen in that task and spills beyond it; the counts are exact, which
     is within any error allowance.
     """
-    counts = folder_word_counts(spark, tables_dir, folder)
+    counts = materialize(folder_word_counts(spark, tables_dir, folder))
     total = counts.select(F.sum("n")).first()[0] or 0
     return counts.filter(F.col("n") >= F.lit(share * total)).select(
         "word", F.col("n").alias("n_est")

@@ -20,7 +20,7 @@ from loomkit.sinks.files import (
     write_bucket_files,
     write_tsv_file,
 )
-from loomkit.sinks.workspace import fresh_dir
+from loomkit.sinks.workspace import fresh_dir, materialize
 from loomkit.sources.tables import read_table
 
 N_PREFIX_FILES = len(PHONE_PREFIX_RULES) + 1
@@ -166,8 +166,8 @@ def traffic_log_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None
 def hot_phone_report(spark: SparkSession, tables_dir: str, share_min: float = 0.01) -> DataFrame:
     """phone, n_lines, share for phones holding at least share_min of valid lines."""
     valid = T.valid_traffic(traffic_log(spark, tables_dir))
-    total = valid.select(F.count(F.lit(1))).first()[0]
-    per_phone = valid.groupBy("phone").agg(F.count(F.lit(1)).alias("n_lines"))
+    per_phone = materialize(valid.groupBy("phone").agg(F.count(F.lit(1)).alias("n_lines")))
+    total = per_phone.select(F.sum("n_lines")).first()[0] or 0
     return per_phone.filter(F.col("n_lines") >= F.lit(share_min * total)).select(
         "phone", "n_lines", (F.col("n_lines") / F.lit(float(total) if total else 1.0)).alias("share")
     )
@@ -265,7 +265,12 @@ def traffic_anomaly_phones(
     hourly = valid.groupBy("phone", utc_hour(F.col("event_time")).alias("hour")).agg(
         F.sum("sum_flow").cast("double").alias("flow")
     )
-    bounds = hourly.select(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
+    # The span's first and last hours come from the scan with a global min/max
+    # (partial per task), not from the hourly totals, which would need their
+    # shuffle run once more just for two values.
+    bounds = valid.select(
+        utc_hour(F.min("event_time")).alias("lo"), utc_hour(F.max("event_time")).alias("hi")
+    ).first()
     if bounds["hi"] is None:
         return spark.createDataFrame(
             [],

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "loomkit.output.dir"
 
@@ -35,6 +35,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the checkpoint folder and returns a plan that reads it.
+
+    For an intermediate table that a job needs twice, such as per-key counts
+    that give both a global total and the rows filtered by it: the source is
+    scanned once, and the lineage stops at the written table.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, which ``DataFrame.checkpoint`` writes to."""
     checkpoint = spark.sparkContext.getCheckpointDir()
