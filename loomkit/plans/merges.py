@@ -3,6 +3,13 @@
 Each job runs once per UTC day, in order. Rerunning a day changes nothing:
 the day is recorded in the store's commit log, and where rows can arrive twice
 the ids already merged are excluded as well.
+
+``merge_*_day`` is the daily job. Replaying a whole table (``*_merge``)
+gives the same store, commit by commit, from one pass: every pending day's
+partial totals are computed in one aggregation keyed by day and written
+once, one folder per day, and each day is then committed in order from its
+own folder. The table is read twice (its days, then its rows) however many
+days it spans.
 """
 
 from __future__ import annotations
@@ -21,6 +28,7 @@ from loomkit.sources import corpus
 from loomkit.sources.tables import read_table
 
 WORDS_FOLDER = "/corpus/words"
+DAY = "_day"
 
 
 def day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
@@ -40,6 +48,28 @@ def days_of(df: DataFrame, ts: str) -> list[dt.date]:
     return sorted(r["d"] for r in rows)
 
 
+def pending_days(df: DataFrame, ts: str, store: TotalsStore) -> list[dt.date]:
+    """The table's days not yet committed to the store, in order."""
+    return [d for d in days_of(df, ts) if not store.has_batch(d.isoformat())]
+
+
+def stage_by_day(df: DataFrame, label: str) -> DataFrame:
+    """Writes rows carrying a ``_day`` column once, one folder per day, and reads them back.
+
+    A filter on one day then reads only that day's folder. The write is
+    rebalanced by day, so adaptive execution splits a day holding most rows
+    over several tasks instead of one.
+    """
+    spark = df.sparkSession
+    out = fresh_dir(spark, label)
+    df.hint("rebalance", DAY).write.mode("errorifexists").partitionBy(DAY).parquet(out)
+    return spark.read.schema(df.schema).parquet(out)
+
+
+def of_day(staged: DataFrame, day: dt.date) -> DataFrame:
+    return staged.filter(F.col(DAY) == F.lit(day)).drop(DAY)
+
+
 # --- traffic -------------------------------------------------------------------
 
 
@@ -60,8 +90,13 @@ def traffic_totals_merge(spark: SparkSession, tables_dir: str, store_dir: str |
     """Merges every ingest day in order; returns phone, up_flow, down_flow, sum_flow."""
     store = traffic_store(spark, store_dir or fresh_dir(spark, "traffic-totals-store"))
     log = read_table(spark, tables_dir, "traffic_log")
-    for day in days_of(log, "ingest_time"):
-        merge_traffic_day(log, store, day)
+    days = pending_days(log, "ingest_time", store)
+    if days:
+        dated = log.withColumn(DAY, utc_day(F.col("ingest_time")))
+        partials = T.traffic_totals(T.valid_traffic(dated), DAY, "phone").drop("sum_flow")
+        staged = stage_by_day(partials, "traffic-days")
+        for day in days:
+            store.merge(day.isoformat(), of_day(staged, day))
     return T.with_sum_flow(_current_or_empty(store, "phone string, up_flow bigint, down_flow bigint"))
 
 
@@ -121,23 +156,42 @@ def merge_orders_day(lines: DataFrame, store: TotalsStore, day: dt.date) -> bool
         todays = todays.join(seen, "line_id", "left_anti")
     todays = todays.persist()
     try:
-        partial = todays.groupBy("order_id").agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.sum("quantity").cast("bigint").alias("quantity"),
-            F.sum("amount").cast("decimal(20,1)").alias("amount"),
-            F.max("entered_at").alias("last_entered"),
-        )
-        return store.merge(day.isoformat(), partial, seen=todays.select("line_id"))
+        return store.merge(day.isoformat(), _order_partials(todays), seen=todays.select("line_id"))
     finally:
         todays.unpersist()
 
 
+def _order_partials(lines: DataFrame, *keys: str) -> DataFrame:
+    return lines.groupBy(*keys, "order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum("amount").cast("decimal(20,1)").alias("amount"),
+        F.max("entered_at").alias("last_entered"),
+    )
+
+
 def order_totals_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merges every entry day in order; returns order_id, n_lines, quantity, amount, last_entered."""
     store = order_store(spark, store_dir or fresh_dir(spark, "order-totals-store"))
     lines = read_table(spark, tables_dir, "order_lines")
-    for day in days_of(lines, "entered_at"):
-        merge_orders_day(lines, store, day)
+    days = pending_days(lines, "entered_at", store)
+    if days:
+        # A line counts on the first day it appears, as the daily runs would
+        # count it: on later days its id is already recorded.
+        dated = lines.distinct().withColumn(DAY, utc_day(F.col("entered_at")))
+        seen = store.seen_ids()
+        if seen is not None:
+            dated = dated.join(seen, "line_id", "left_anti")
+        first = dated.groupBy("line_id").agg(F.min(DAY).alias("_first"))
+        counted = (
+            dated.join(first, "line_id")
+            .filter(F.col(DAY) == F.col("_first"))
+            .filter(F.col(DAY).isin(days))
+        )
+        partials = stage_by_day(_order_partials(counted, DAY), "order-days")
+        ids = stage_by_day(counted.select("line_id", DAY), "order-ids")
+        for day in days:
+            store.merge(day.isoformat(), of_day(partials, day), seen=of_day(ids, day))
     return _current_or_empty(
         store,
         "order_id string, n_lines bigint, quantity bigint, amount decimal(20,1), last_entered timestamp",

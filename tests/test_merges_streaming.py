@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -91,6 +92,34 @@ def test_line_redelivered_on_a_later_day_counts_once(spark, scratch):
     assert [(r["order_id"], r["n_lines"], r["quantity"], r["amount"]) for r in got] == [("o1", 2, 2, None)]
 
 
+def test_replay_equals_daily_runs(spark, scratch):
+    schema = "line_id long, order_id string, product_id string, quantity int, amount decimal(10,1), entered_at timestamp"
+    t = [dt.datetime(2026, 3, d, 10, tzinfo=dt.timezone.utc) for d in (1, 2, 3)]
+    # Made-up lines: line 1 arrives again on a later day, line 3 twice on one day.
+    lines = spark.createDataFrame(
+        [
+            (1, "o1", "p", 2, None, t[0]),
+            (1, "o1", "p", 2, None, t[2]),
+            (2, "o1", None, None, Decimal("1.5"), t[1]),
+            (3, "o2", "q", 1, Decimal("2.0"), t[1]),
+            (3, "o2", "q", 1, Decimal("2.0"), t[1]),
+            (4, "o2", "q", None, None, t[2]),
+        ],
+        schema,
+    )
+    tables = str(scratch / "tables")
+    lines.write.parquet(f"{tables}/order_lines.parquet")
+    replayed = rows(M.order_totals_merge(spark, tables, store_dir=str(scratch / "replay")))
+    daily = M.order_store(spark, str(scratch / "daily"))
+    for day in M.days_of(lines, "entered_at"):
+        M.merge_orders_day(lines, daily, day)
+    assert same_rows(replayed, rows(daily.current()))
+    by_order = {r[0]: r[1:4] for r in replayed}
+    assert by_order["o1"][:2] == (2, 2) and by_order["o2"][:2] == (2, 1)
+    store = M.order_store(spark, str(scratch / "replay"))
+    assert sorted(rows(store.seen_ids())) == [(1,), (2,), (3,), (4,)]
+
+
 def _stage(df, landing, n_chunks, col):
     """Writes the rows as n_chunks Parquet folders in ``col`` order, one after another."""
     bounds = df.select(F.ntile(n_chunks).over(
