@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.functions.text import split_lines, split_tokens
 from loomkit.functions.times import utc_day
 from loomkit.operators import traffic as T
 from loomkit.operators.words import word_count
@@ -129,8 +130,27 @@ def word_count_incremental(
     """Merges each modification day's files in order; returns word, n."""
     store = word_store(spark, store_dir or fresh_dir(spark, "word-count-store"))
     files = corpus.folder_files(read_table(spark, tables_dir, "text_files"), folder)
-    for day in days_of(files, "modified"):
-        merge_words_day(files, store, day)
+    days = pending_days(files, "modified", store)
+    if days:
+        dated = files.withColumn(DAY, utc_day(F.col("modified")))
+        # A file counts on the first day its path appears, as the daily runs
+        # would count it. Each file is tokenized once where it is read; only
+        # its per-word counts, never its bytes, meet the path's first day.
+        keys = dated.select("path", DAY).filter(F.col(DAY).isNotNull())
+        seen = store.seen_ids()
+        if seen is not None:
+            keys = keys.join(seen, "path", "left_anti")
+        first = keys.groupBy("path").agg(F.min(DAY).alias(DAY)).filter(F.col(DAY).isin(days))
+        lines = corpus.decoded(dated, "path", DAY).select(
+            "path", DAY, F.explode(split_lines("text")).alias("line")
+        )
+        tokens = lines.select("path", DAY, F.explode(split_tokens("line")).alias("word"))
+        per_file = tokens.groupBy("path", DAY, "word").agg(F.count(F.lit(1)).alias("n"))
+        counted = per_file.join(first, ["path", DAY])
+        partials = stage_by_day(counted.groupBy(DAY, "word").agg(F.sum("n").alias("n")), "word-days")
+        ids = stage_by_day(first, "word-paths")
+        for day in days:
+            store.merge(day.isoformat(), of_day(partials, day), seen=of_day(ids, day))
     return _current_or_empty(store, "word string, n bigint")
 
 

@@ -14,6 +14,7 @@ from loomkit.plans import merges as M
 from loomkit.plans import traffic as TR
 from loomkit.plans import urls as U
 from loomkit.sinks.store import TotalsStore
+from loomkit.sources import corpus
 from loomkit.sources.tables import read_table
 from loomkit.streaming import traffic as ST
 from loomkit.streaming import urls as SU
@@ -120,6 +121,29 @@ def test_replay_equals_daily_runs(spark, scratch):
     assert sorted(rows(store.seen_ids())) == [(1,), (2,), (3,), (4,)]
 
 
+def test_word_replay_counts_a_path_on_its_first_day_only(spark, scratch):
+    t = [dt.datetime(2026, 3, d, 10, tzinfo=dt.timezone.utc) for d in (1, 2)]
+    # Made-up files: path a is delivered again on day 2 with new text.
+    files = spark.createDataFrame(
+        [
+            ("/corpus/words/a", t[0], bytearray(b"x y\n")),
+            ("/corpus/words/a", t[1], bytearray(b"z z\n")),
+            ("/corpus/words/b", t[1], bytearray(b"x\r\n\n")),
+            ("/corpus/words/.hidden", t[1], bytearray(b"q")),
+        ],
+        "path string, modified timestamp, content binary",
+    )
+    tables = str(scratch / "tables")
+    files.write.parquet(f"{tables}/text_files.parquet")
+    replayed = rows(M.word_count_incremental(spark, tables, store_dir=str(scratch / "replay")))
+    daily = M.word_store(spark, str(scratch / "daily"))
+    visible = corpus.folder_files(files, M.WORDS_FOLDER)
+    for day in M.days_of(visible, "modified"):
+        M.merge_words_day(visible, daily, day)
+    assert same_rows(replayed, rows(daily.current()))
+    assert same_rows(replayed, [("x", 2), ("y", 1), ("", 1)])
+
+
 def _stage(df, landing, n_chunks, col):
     """Writes the rows as n_chunks Parquet folders in ``col`` order, one after another."""
     bounds = df.select(F.ntile(n_chunks).over(
