@@ -15,10 +15,11 @@ from loomkit.llm import flat
 from loomkit.llm.rows import packed, passes, unpacked
 
 #: Windows of several texts that share a range of hash values, as flat
-#: little-endian arrays. A window has the low 16 bits of its word position in
-#: ``lows`` and its hash in ``hashes``; ``docs``, ``highs`` and ``counts`` say
-#: for how many windows in a row the text and the position's other bits hold.
-#: Windows already known to be repeated have no hashes.
+#: little-endian arrays. ``lows`` has the low 16 bits of each window's word
+#: position, as steps from the one before, all low bytes first: high bytes are
+#: mostly zero, which the shuffle compresses. ``docs``, ``highs`` and ``counts``
+#: say for how many windows in a row the text and the position's other bits
+#: hold. Windows already known to be repeated have no ``hashes``.
 PARCEL = "part int, docs binary, highs binary, counts binary, lows binary, hashes binary"
 
 
@@ -43,12 +44,13 @@ def repeats_smaller(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 def _parcel(part: int, docs: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> dict:
     heads = _runs(docs, places >> 16)
+    steps = np.diff(places.astype("<u2"), prepend=np.uint16(0))
     return {
         "part": part,
         "docs": docs[heads].astype("<i8").tobytes(),
         "highs": (places[heads] >> 16).astype("<u4").tobytes(),
         "counts": np.diff(heads, append=len(docs)).astype("<u4").tobytes(),
-        "lows": places.astype("<u2").tobytes(),
+        "lows": steps.view(np.uint8).reshape(-1, 2).T.tobytes(),
         "hashes": hashes.astype("<u8").tobytes(),
     }
 
@@ -57,7 +59,17 @@ def _opened(parcel: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     counts = np.frombuffer(parcel["counts"], "<u4")
     docs = np.repeat(np.frombuffer(parcel["docs"], "<i8"), counts)
     highs = np.repeat(np.frombuffer(parcel["highs"], "<u4").astype(np.int64), counts)
-    return docs, (highs << 16) | np.frombuffer(parcel["lows"], "<u2"), np.frombuffer(parcel["hashes"], "<u8")
+    steps = np.frombuffer(parcel["lows"], np.uint8).reshape(2, -1).T.copy().view("<u2").ravel()
+    return docs, (highs << 16) | np.cumsum(steps, dtype=np.uint16), np.frombuffer(parcel["hashes"], "<u8")
+
+
+def _dealt(part: np.ndarray, docs: np.ndarray, places: np.ndarray, hashes: np.ndarray | None = None) -> Iterator[dict]:
+    """One parcel for each part, its windows in the given order."""
+    order = np.argsort(part, kind="stable")
+    part, docs, places = part[order], docs[order], places[order]
+    heads = _runs(part)
+    for a, b in zip(heads, [*heads[1:], len(part)]):
+        yield _parcel(int(part[a]), docs[a:b], places[a:b], np.zeros(0) if hashes is None else hashes[order[a:b]])
 
 
 def _parcels(ids: np.ndarray, texts: pa.Array, window: int, parts: int) -> Iterator[dict]:
@@ -79,11 +91,7 @@ def _parcels(ids: np.ndarray, texts: pa.Array, window: int, parts: int) -> Itera
         yield _parcel(int(hashes[0] % np.uint64(parts)), docs[known], places[known], hashes[:0])
     docs, places, hashes = docs[~known], places[~known], hashes[~known]
     part = (flat.mixed(hashes) % np.uint64(parts)).astype(np.uint16 if parts <= 1 << 16 else np.uint32)
-    order = np.argsort(part, kind="stable")
-    docs, places, hashes, part = docs[order], places[order], hashes[order], part[order]
-    heads = _runs(part)
-    for a, b in zip(heads, [*heads[1:], len(part)]):
-        yield _parcel(int(part[a]), docs[a:b], places[a:b], hashes[a:b])
+    yield from _dealt(part, docs, places, hashes)
 
 
 def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.Table:
@@ -97,12 +105,14 @@ def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.Table:
 def repeated_windows(docs: DataFrame, doc_id: str, text: str, window: int) -> DataFrame:
     """``doc`` and ``places``: word positions where windows start that a smaller id has too.
 
-    A document can have several rows; ``places`` holds unsigned 32-bit integers.
+    ``places`` holds unsigned 32-bit integers. Hashes meet by their own part
+    first; what is found goes on in parcels to the part of its document.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    schema = pa.schema([("part", pa.int32()), *[(n, pa.binary()) for n in ("docs", "highs", "counts", "lows", "hashes")]])
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("part", pa.int32()), *[(n, pa.binary()) for n in ("docs", "highs", "counts", "lows", "hashes")]])
         for batch in passes(batches):
             ids = batch.column("doc").to_numpy()
             found = list(_parcels(ids, batch.column("text"), window, parts))
@@ -116,11 +126,17 @@ def repeated_windows(docs: DataFrame, doc_id: str, text: str, window: int) -> Da
             ids, places, hashes = (np.concatenate(c) for c in zip(*sent))
             again = repeats_smaller(hashes, ids)
             known.append((ids[again], places[again]))
-        return _by_document(*(np.concatenate(c) for c in zip(*known)))
+        ids, places = (np.concatenate(c) for c in zip(*known))
+        order = np.argsort(ids, kind="stable")
+        return pa.Table.from_pylist(list(_dealt((ids % parts)[order], ids[order], places[order])), schema)
+
+    def gather(parcels: pa.Table) -> pa.Table:
+        return _by_document(*(np.concatenate(c) for c in list(zip(*map(_opened, parcels.to_pylist())))[:2]))
 
     rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc"), F.col(f"`{text}`").alias("text"))
     dealt = rows.filter("doc is not null and text is not null").mapInArrow(deal, PARCEL)
-    return dealt.groupBy("part").applyInArrow(compare, "doc long, places binary")
+    found = dealt.groupBy("part").applyInArrow(compare, PARCEL)
+    return found.groupBy("part").applyInArrow(gather, "doc long, places binary")
 
 
 def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 13) -> DataFrame:
@@ -141,7 +157,7 @@ def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str =
     equal rows get equal results. A row without an id is kept whole. Input
     columns with the name of a result are replaced.
     """
-    places = repeated_windows(docs, doc_id, text, window).groupBy("doc").agg(F.collect_list("places").alias("places"))
+    places = repeated_windows(docs, doc_id, text, window)
 
     @F.pandas_udf("kept_text string, n_words long, n_removed long")
     def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
@@ -149,8 +165,8 @@ def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str =
         for t, found in zip(texts, places):
             words = t.encode().split() if t else []
             removed = 0
-            if found is not None and len(found):
-                starts = np.frombuffer(b"".join(found), "<u4").astype(np.int64)
+            if found is not None:
+                starts = np.frombuffer(found, "<u4").astype(np.int64)
                 edges = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + window, minlength=len(words) + 1)
                 keep = np.cumsum(edges)[: len(words)] == 0
                 removed = len(words) - int(keep.sum())
