@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from loomkit.llm import flat
 from loomkit.llm.rows import packed, passes, unpacked
 
+#: Text bytes in which repeats are settled before hashes are sent.
+PASS_BYTES = 4_000_000
+
 #: Windows of several texts that share a range of hash values, as flat
 #: little-endian arrays. ``lows`` has the low 16 bits of each window's word
 #: position, as steps from the one before, all low bytes first: high bytes are
@@ -113,7 +116,7 @@ def repeated_windows(docs: DataFrame, doc_id: str, text: str, window: int) -> Da
     schema = pa.schema([("part", pa.int32()), *[(n, pa.binary()) for n in ("docs", "highs", "counts", "lows", "hashes")]])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in passes(batches):
+        for batch in passes(batches, most=PASS_BYTES):
             ids = batch.column("doc").to_numpy()
             found = list(_parcels(ids, batch.column("text"), window, parts))
             yield pa.RecordBatch.from_pylist(found, schema)
