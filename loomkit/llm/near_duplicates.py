@@ -99,7 +99,7 @@ def signatures(docs: DataFrame, words: int, length: int) -> DataFrame:
 
 
 def candidate_links(classes: DataFrame, least_alike: float) -> DataFrame:
-    """``doc`` and ``leader``: texts that share a prefix with a smaller id and have similar sketches.
+    """``doc`` and ``leader``: links that connect texts with a common prefix and similar sketches.
 
     In each group under a prefix, every text is linked with the smallest id
     only, so a group of any size costs one row for each of its texts.
@@ -115,7 +115,11 @@ def candidate_links(classes: DataFrame, least_alike: float) -> DataFrame:
 
     sketches = classes.select("doc", "sketch")
     both = links.join(sketches, "doc").join(sketches.select(F.col("doc").alias("leader"), F.col("sketch").alias("other")), "leader")
-    return both.filter(alike("sketch", "other") >= least_alike).select("doc", "leader")
+    close = written(both.filter(alike("sketch", "other") >= least_alike).select("doc", "leader"))
+    # A text's leaders are linked through the smallest of them, which spares most links.
+    least = close.groupBy("doc").agg(F.min("leader").alias("least"))
+    others = close.join(least, "doc").filter("leader <> least").select(F.col("leader").alias("doc"), F.col("least").alias("leader"))
+    return least.select("doc", F.col("least").alias("leader")).unionByName(others.distinct())
 
 
 def similar_pairs(shingles: np.ndarray, firsts: np.ndarray, threshold: float) -> np.ndarray:
@@ -192,7 +196,7 @@ def near_duplicates(
     signed = written(signatures(usable, words, prefix_length(threshold, recall)))
     same = signed.groupBy("same").agg(F.min("doc").alias("first"), F.countDistinct("doc").alias("copies"))
     owners = written(signed.select("doc", "same").join(same, "same").select("doc", "first", "copies").distinct())
-    classes = signed.join(owners.filter("doc = first").select("doc"), "doc", "left_semi").dropDuplicates(["doc"])
+    classes = written(signed.join(owners.filter("doc = first").select("doc"), "doc", "left_semi").dropDuplicates(["doc"]))
 
     grouped = connected(candidate_links(classes, threshold - 0.2), "doc", "leader")
     sizes = grouped.groupBy(F.col("root").alias("component")).agg(F.count(F.lit(1)).alias("size"))
