@@ -35,18 +35,33 @@ SKIPPABLE, DIRECTORY, CLOSING, WITH_CHECKSUMS = 0x184D2A5E, 0x184D2A50, 0x8F92EA
 #: Ids gathered before a frame is closed; a document is never split.
 FRAME_IDS = 65_536
 #: Text pieces that a worker remembers with their ids before it starts anew.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 3_000_000
 
 _LETTERS = flat.byte_set((0x41, 0x5A), (0x61, 0x7A))
+_SHOWN = flat.byte_set((0x21, 0x7E))
+#: ASCII signs other than the apostrophe, which can start a contraction.
+_SIGNS = flat.byte_set((0x21, 0x26), (0x28, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
+#: First byte of the letters from A grave to y diaeresis, and second bytes of the two signs among them.
+_LATIN, _TIMES, _DIVIDED = 0xC3, 0x97, 0xB7
 _ENTRY = np.dtype([("doc", "<i8"), ("n", "<u4"), ("frame", "<u4")])
 
 
+def _sure_starts(data: np.ndarray) -> np.ndarray:
+    """Which bytes start a piece whatever else the text holds."""
+    b = np.concatenate([np.zeros(2, np.uint8), data, np.zeros(2, np.uint8)])
+    latin = (b[:-1] == _LATIN) & (b[1:] != _TIMES) & (b[1:] != _DIVIDED)
+    after_letter = _LETTERS[b[1:-3]] | latin[:-3]
+    before_letter = _LETTERS[b[3:-1]] | latin[3:]
+    return ((data == 0x20) & (_SHOWN[b[1:-3]] | latin[:-3]) & before_letter) | (_SIGNS[data] & after_letter)
+
+
 class PieceEncoder:
     """Encodes texts with the tokenizers library, each distinct piece once.
 
-    A byte-level tokenizer never merges over a space that stands between two
-    ASCII letters, so texts are cut there. Cut pieces repeat a lot: new ones go
-    to the tokenizer in one string, the others are looked up.
+    A byte-level tokenizer starts a new piece at a space between a visible
+    character and a letter, and at a sign after a letter, so texts are cut
+    there. Cut pieces repeat a lot: new ones go to the tokenizer in one string,
+    the others are looked up.
     """
 
     def __init__(self, path: str):
@@ -68,9 +83,8 @@ class PieceEncoder:
         data, offsets = flat.flat_bytes(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        letter = _LETTERS[data]
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-2] = letter[:-2] & (data[1:-1] == 0x20) & letter[2:]
+        cut[:-1] = _sure_starts(data)
         cut[offsets] = True
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
@@ -94,7 +108,7 @@ class PieceEncoder:
     def _learn(self, hashes: np.ndarray, pieces: list[np.ndarray]) -> None:
         # Pieces that start with a space can stand in a row; others need a text of their own.
         sizes = np.array([len(p) for p in pieces])
-        joined = np.array([len(p) > 1 and p[0] == 0x20 and bool(_LETTERS[p[1]]) and bool(_LETTERS[p[-1]]) for p in pieces])
+        joined = np.array([len(p) > 1 and p[0] == 0x20 and bool(_LETTERS[p[1]]) and bool(_SHOWN[p[-1]]) for p in pieces])
         order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
         row = [pieces[i] for i in np.flatnonzero(joined)]
         texts = [np.concatenate(row).tobytes().decode()] if row else []
@@ -108,10 +122,10 @@ class PieceEncoder:
         known = len(self.at) - 1
         self.ids = np.concatenate([self.ids, *found])
         self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(counts)])
-        all_hashes = np.concatenate([self.hashes, hashes[order]])
-        all_ranks = np.concatenate([self.rank, known + np.arange(len(pieces))])
-        by_hash = np.argsort(all_hashes)
-        self.hashes, self.rank = all_hashes[by_hash], all_ranks[by_hash]
+        ranks = np.empty(len(pieces), np.int64)
+        ranks[order] = known + np.arange(len(pieces))
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.rank = np.insert(self.hashes, place, hashes), np.insert(self.rank, place, ranks)
 
 
 _encoders: dict[str, PieceEncoder] = {}
