@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomkit.llm.rows import written
 from loomkit.llm.tokens import rank_encoding
 
 #: Lengths that are summed up together before sums run over all lengths.
@@ -47,6 +48,7 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     ``tokens_kept`` + (limit - L) * ``docs_over``. Suffix sums run over spans
     of lengths first and then inside each span, so no task sorts all lengths.
     """
+    histogram = written(histogram)
     tokens = F.col("n_tokens") * F.col("n_docs")
     spans = histogram.groupBy(F.floor(F.col("n_tokens") / SPAN).alias("span")).agg(
         F.sum("n_docs").alias("docs"), F.sum(tokens).alias("tokens")
