@@ -22,12 +22,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def utf8_signed_bytes(key: Column | str) -> Column:
-    """Array of the key's UTF-8 bytes as ints in -128..127."""
-    pairs = F.regexp_extract_all(F.hex(F.encode(_col(key), "UTF-8")), F.lit("([0-9A-F]{2})"), 1)
-    return F.transform(pairs, lambda b: F.conv(b, 16, 10).cast("int")).alias("bytes")
-
-
 def text_hash(key: Column | str) -> Column:
     """The masked 31-bit byte hash of a string key; a null key hashes as empty."""
     unsigned = F.transform(

@@ -18,12 +18,17 @@ current round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomkit.operators.relational import MAX_BROADCAST_BYTES, estimated_bytes
 from loomkit.sinks.workspace import ensure_checkpoint_dir
 
+#: Persons listing one friend that are paired with the others in one task.
+LISTERS_PER_BLOCK = 5_000
+
 
 def parse_lists(lists: DataFrame) -> DataFrame:
     """list_id, line, status ('ok', 'blank' or 'bad'), person, friends (array)."""
@@ -76,11 +81,20 @@ def mutual_pairs(e: DataFrame) -> DataFrame:
     )
 
 
-def shared_friend_rows(e: DataFrame) -> DataFrame:
-    """a, b, friend for a < b that both list ``friend``."""
-    left = e.select(F.col("person").alias("a"), "friend")
-    right = e.select(F.col("person").alias("b"), "friend")
-    return left.join(right, "friend").filter(F.col("a") < F.col("b"))
+def shared_friend_rows(e: DataFrame, listers: int = LISTERS_PER_BLOCK) -> DataFrame:
+    """a, b, friend for a < b that both list ``friend``.
+
+    The listers of a friend are split into blocks of about ``listers`` persons,
+    and each block meets all listers in a task of its own, so the pairs of a
+    very popular friend are spread over many tasks.
+    """
+    blocks = e.groupBy("friend").agg(F.ceil(F.count(F.lit(1)) / listers).cast("int").alias("blocks"))
+    sized = e.join(blocks, "friend")
+    block = F.pmod(F.xxhash64("person"), F.col("blocks")).cast("int")
+    left = sized.select(F.col("person").alias("a"), "friend", block.alias("block"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    right = sized.select(F.col("person").alias("b"), "friend", every.alias("block"))
+    return left.join(right, ["friend", "block"]).filter(F.col("a") < F.col("b")).select("friend", "a", "b")
 
 
 def common_friends(e: DataFrame) -> DataFrame:
@@ -150,7 +164,7 @@ def triangles(e: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(e: DataFrame, names: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(e: DataFrame, names: DataFrame) -> DataFrame:
     """person, component (smallest name of its set), size, ignoring edge direction.
 
     Each round gives every name the smallest label among itself and its
@@ -164,7 +178,7 @@ def connected_components(e: DataFrame, names: DataFrame, max_rounds: int = 1000)
         links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).checkpoint()
     labels = names.select("person", F.col("person").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = adj.join(labels.withColumnRenamed("person", "dst"), "dst").select(
             F.col("src").alias("person"), "label"
         )
@@ -182,8 +196,6 @@ def connected_components(e: DataFrame, names: DataFrame, max_rounds: int = 1000)
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         "person", F.col("label").alias("component"), F.col("size").cast("bigint").alias("size")
@@ -194,17 +206,15 @@ def pagerank(
     e: DataFrame,
     names: DataFrame,
     damping: float = 0.85,
-    rel_tol: float = 5e-7,
-    max_rounds: int = 1000,
+    rel_tol: float = 1e-7,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """person, rank: PageRank over directed edges, dangling rank spread evenly.
 
     rank(v) = (1 - d) / N + d * (sum of rank(p) / out(p) over p listing v + D / N),
-    with D the rank held by names listing nobody. After a round whose total
-    absolute change is delta, the remaining total error is at most
-    delta * d / (1 - d), while no rank is below (1 - d) / N; rounds stop once
-    that bound is under ``rel_tol`` of the smallest possible rank.
+    with D the rank held by names listing nobody. Rounds stop once no name's
+    rank changes by more than ``rel_tol`` of itself, so their number does not
+    grow with the number of names.
 
     The edge table never moves after it is built. When the ranks table (one
     row per node) measures under ``max_broadcast_bytes`` it is shipped to
@@ -222,7 +232,6 @@ def pagerank(
     n = names.count()
     if n == 0:
         return names.select("person", F.lit(0.0).alias("rank"))
-    tol = rel_tol * (1.0 - damping) ** 2 / (damping * n)
     out_deg = e.groupBy("person").agg(F.count(F.lit(1)).alias("out"))
     links = e.join(out_deg, "person").select(
         F.col("person").alias("src"),
@@ -250,7 +259,7 @@ def pagerank(
     dangling = (
         selves.filter("dangling").count() / n
     )
-    for _ in range(max_rounds):
+    while True:
         base = (1.0 - damping) / n + damping * dangling / n
         shipped = F.broadcast(ranks) if small else ranks
         moved = graph_edges.join(shipped, "src").groupBy("dst").agg(
@@ -268,26 +277,24 @@ def pagerank(
             new = new.repartition(parts, "src")
         new = new.checkpoint()
         stats = new.select(
-            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
         ).first()
         ranks = new.select("src", "rank")
         dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
+        if stats["change"] <= rel_tol:
             break
-    else:
-        raise RuntimeError("PageRank did not converge")
     return ranks.select(F.col("src").alias("person"), "rank")
 
 
-def hops_from(e: DataFrame, start: str, max_rounds: int = 100000) -> DataFrame:
+def hops_from(e: DataFrame, start: str) -> DataFrame:
     """person, hops: fewest listing steps from ``start`` to each reachable name."""
     spark = e.sparkSession
     ensure_checkpoint_dir(spark)
     steps = e.select("person", "friend").checkpoint()
     reached = spark.createDataFrame([(start, 0)], "person string, hops int").checkpoint()
     frontier = reached
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         nxt = (
             steps.join(frontier.select("person"), "person")
             .select(F.col("friend").alias("person"))

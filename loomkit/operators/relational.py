@@ -45,8 +45,14 @@ def lookup_join(
     map_side: bool = False,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Equi-join of facts with a dimension; broadcast the dimension when asked and small enough."""
-    if map_side and estimated_bytes(dim) <= max_broadcast_bytes:
+    """Equi-join of facts with a dimension; with ``map_side``, every task gets the whole dimension.
+
+    A dimension above ``max_broadcast_bytes`` cannot be joined map-side and raises an error.
+    """
+    if map_side:
+        size = estimated_bytes(dim)
+        if size > max_broadcast_bytes:
+            raise ValueError(f"{size} bytes are too many for a map-side join; join without map_side instead")
         return facts.join(F.broadcast(dim), on, how)
     return facts.join(dim, on, how)
 

@@ -265,16 +265,13 @@ def compact_small_files(
 def duplicate_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """paths, n_files, n_bytes for each non-empty content held by two or more files.
 
-    Files are first grouped by SHA-256 and size, which moves only digests;
-    only the candidates' bytes are then compared exactly.
+    Files are grouped by SHA-256 and size, so contents never leave the scan.
     """
     files = text_files(spark, tables_dir).filter(F.octet_length("content") > 0)
     keyed = files.select(
-        "path", "content", F.sha2("content", 256).alias("digest"), F.octet_length("content").alias("size")
+        "path", F.sha2("content", 256).alias("digest"), F.octet_length("content").alias("size")
     )
-    shared = keyed.groupBy("digest", "size").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") > 1)
-    candidates = keyed.join(shared.select("digest", "size"), ["digest", "size"], "left_semi")
-    groups = candidates.groupBy("digest", "size", "content").agg(
+    groups = keyed.groupBy("digest", "size").agg(
         F.sort_array(F.collect_list("path")).alias("paths"), F.count(F.lit(1)).alias("n_files")
     )
     return groups.filter(F.col("n_files") > 1).select(

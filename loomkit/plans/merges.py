@@ -54,6 +54,12 @@ def pending_days(df: DataFrame, ts: str, store: TotalsStore) -> list[dt.date]:
     return [d for d in days_of(df, ts) if not store.has_batch(d.isoformat())]
 
 
+def on_days(ts: Column, days: list[dt.date]) -> Column:
+    """True for timestamps on the given UTC days; their range reaches the Parquet scan."""
+    start, end = day_bounds(min(days))[0], day_bounds(max(days))[1]
+    return (ts >= F.lit(start)) & (ts < F.lit(end)) & utc_day(ts).isin(days)
+
+
 def stage_by_day(df: DataFrame, label: str) -> DataFrame:
     """Writes rows carrying a ``_day`` column once, one folder per day, and reads them back.
 
@@ -93,7 +99,7 @@ def traffic_totals_merge(spark: SparkSession, tables_dir: str, store_dir: str |
     log = read_table(spark, tables_dir, "traffic_log")
     days = pending_days(log, "ingest_time", store)
     if days:
-        dated = log.withColumn(DAY, utc_day(F.col("ingest_time")))
+        dated = log.filter(on_days(F.col("ingest_time"), days)).withColumn(DAY, utc_day(F.col("ingest_time")))
         partials = T.traffic_totals(T.valid_traffic(dated), DAY, "phone").drop("sum_flow")
         staged = stage_by_day(partials, "traffic-days")
         for day in days:
@@ -132,7 +138,7 @@ def word_count_incremental(
     files = corpus.folder_files(read_table(spark, tables_dir, "text_files"), folder)
     days = pending_days(files, "modified", store)
     if days:
-        dated = files.withColumn(DAY, utc_day(F.col("modified")))
+        dated = files.filter(on_days(F.col("modified"), days)).withColumn(DAY, utc_day(F.col("modified")))
         # A file counts on the first day its path appears, as the daily runs
         # would count it. Each file is tokenized once where it is read; only
         # its per-word counts, never its bytes, meet the path's first day.
@@ -198,7 +204,8 @@ def order_totals_merge(spark: SparkSession, tables_dir: str, store_dir: str | No
     if days:
         # A line counts on the first day it appears, as the daily runs would
         # count it: on later days its id is already recorded.
-        dated = lines.distinct().withColumn(DAY, utc_day(F.col("entered_at")))
+        dated = lines.filter(on_days(F.col("entered_at"), days)).distinct()
+        dated = dated.withColumn(DAY, utc_day(F.col("entered_at")))
         seen = store.seen_ids()
         if seen is not None:
             dated = dated.join(seen, "line_id", "left_anti")

@@ -20,7 +20,7 @@ from loomkit.sinks.files import (
     write_bucket_files,
     write_tsv_file,
 )
-from loomkit.sinks.workspace import fresh_dir, materialize
+from loomkit.sinks.workspace import fresh_dir, materialize, new_dir
 from loomkit.sources.tables import read_table
 
 N_PREFIX_FILES = len(PHONE_PREFIX_RULES) + 1
@@ -56,7 +56,7 @@ def traffic_line_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def traffic_totals_one_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-phone totals as one TSV file ordered by phone; bad lines go to a quarantine table."""
-    out_dir = out_dir or fresh_dir(spark, "traffic-totals")
+    out_dir = new_dir(spark, out_dir, "traffic-totals")
     log = traffic_log(spark, tables_dir)
     write_quarantine(log, f"{out_dir}/quarantine")
     totals = T.traffic_totals(T.traffic_records(log))
@@ -72,7 +72,7 @@ def write_prefix_files(log: DataFrame, path: str) -> None:
 
 def traffic_totals_prefix_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the five prefix files and the quarantine; returns the files read back with their number."""
-    out_dir = out_dir or fresh_dir(spark, "traffic-prefix")
+    out_dir = new_dir(spark, out_dir, "traffic-prefix")
     log = traffic_log(spark, tables_dir)
     write_quarantine(log, f"{out_dir}/quarantine")
     write_prefix_files(log, f"{out_dir}/totals")
@@ -249,6 +249,8 @@ def traffic_anomaly_phones(
     recent_hours: int = 24,
     z_threshold: float = 4.0,
     min_active_hours: int = 6,
+    least_spread: float = 0.1,
+    least_std: float = 1000.0,
 ) -> DataFrame:
     """Per phone: normal hourly traffic, recent hourly traffic and whether they differ.
 
@@ -258,7 +260,9 @@ def traffic_anomaly_phones(
     Its recent mean is compared with the normal mean in units of the standard
     error for that many hours; a phone is flagged when the score reaches
     ``z_threshold`` and it was active in at least ``min_active_hours``
-    baseline hours. Hourly totals are computed once per (phone, hour), so the
+    baseline hours, or in none: a new phone's normal traffic is zero. The
+    deviation counts as at least ``least_spread`` of the mean and ``least_std``
+    bytes, so a phone with constant traffic has a score too. Hourly totals are computed once per (phone, hour), so the
     work is one aggregation over the log and one over its hourly totals.
     """
     valid = T.valid_traffic(traffic_log(spark, tables_dir)).filter(F.col("event_time").isNotNull())
@@ -293,10 +297,10 @@ def traffic_anomaly_phones(
     mean = F.coalesce(F.col("base_sum"), F.lit(0.0)) / nb
     var = F.greatest(F.coalesce(F.col("base_sq"), F.lit(0.0)) / nb - mean * mean, F.lit(0.0))
     std = F.sqrt(var)
+    floor = F.greatest(std, mean * least_spread, F.lit(least_std))
     recent = F.coalesce(F.col("recent_sum"), F.lit(0.0)) / F.lit(float(n_recent))
-    stderr = std / F.lit(float(n_recent) ** 0.5)
-    z = F.when(stderr > 0, (recent - mean) / stderr)
-    scored = per_phone.filter(F.col("base_active") > 0).select(
+    z = (recent - mean) / (floor / F.lit(float(n_recent) ** 0.5))
+    scored = per_phone.select(
         "phone",
         mean.alias("baseline_mean"),
         std.alias("baseline_std"),
@@ -305,6 +309,6 @@ def traffic_anomaly_phones(
         F.col("base_active"),
     )
     flagged = (F.abs(F.col("z_score")) >= F.lit(z_threshold)) & (
-        F.col("base_active") >= F.lit(min_active_hours)
+        (F.col("base_active") >= F.lit(min_active_hours)) | (F.col("base_active") == 0)
     )
     return scored.withColumn("is_anomaly", F.coalesce(flagged, F.lit(False))).drop("base_active")

@@ -26,6 +26,10 @@ def routed_urls(
     return route_by_content(visits.select("visit_id", "url"), "url", rules, default)
 
 
+#: Route folders are read with this schema, so that a route named 007 stays text.
+ROUTED_SCHEMA = "visit_id long, url string, route string"
+
+
 def write_routes(routed: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One folder per route (route=NAME) holding that route's (visit_id, url) rows."""
     routed.write.mode(mode).partitionBy("route").parquet(path)
@@ -41,7 +45,7 @@ def route_urls_to_folders(
     """Writes each route's URLs to its folder; returns visit_id, url, route read back."""
     out_dir = out_dir or fresh_dir(spark, "url-routes")
     write_routes(routed_urls(url_visits(spark, tables_dir), rules, default), out_dir)
-    return spark.read.parquet(out_dir).select("visit_id", "url", "route")
+    return spark.read.schema(ROUTED_SCHEMA).parquet(out_dir)
 
 
 def url_host_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def read_lines_with_position(spark: SparkSession, path: str) -> DataFrame:
     the split plus the lines of the file's earlier splits; the per-split
     table is small (one row per split).
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
@@ -127,6 +127,6 @@ def split_tsv_from_end(line: Column, names: Sequence[str]) -> list[Column]:
 def read_tsv(spark: SparkSession, path: str, names: Sequence[str], types: Sequence[str]) -> DataFrame:
     """Reads back a TSV written by this module, casting each field."""
     fields = split_tsv_from_end(F.col("value"), names)
-    return spark.read.text(path).select(*fields).select(
+    return spark.read.option("lineSep", "\n").text(path).select(*fields).select(
         *[F.col(n).cast(t).alias(n) for n, t in zip(names, types)]
     )

@@ -8,6 +8,8 @@ conditional writes, which makes it a safe commit point.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,13 +31,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a new small UTF-8 file; fails if the file already exists."""
-    fs = _fs(spark, path)
-    out = fs.create(_path(spark, path), False)
+    """Writes a new small UTF-8 file; fails if the file already exists.
+
+    The text goes to a file of another name first, so that ``path`` is never seen half written.
+    """
+    draft = f"{path}.{uuid.uuid4().hex}.part"
+    out = _fs(spark, path).create(_path(spark, draft), False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    target = _fs(spark, path).makeQualified(_path(spark, path))
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    never_replace = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    context.rename(_path(spark, draft), target, never_replace)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loomkit.sinks.fs import exists
+
 OUTPUT_DIR_CONF = "loomkit.output.dir"
 
 
@@ -35,6 +37,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def new_dir(spark: SparkSession, path: str | None, label: str) -> str:
+    """``path`` if nothing is there yet, else an error; a fresh folder when no path is given."""
+    if path is None:
+        return fresh_dir(spark, label)
+    if exists(spark, path):
+        raise FileExistsError(f"output folder {path} already exists")
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Computes ``df`` once into the checkpoint folder and returns a plan that reads it.
 

@@ -38,7 +38,8 @@ def read_delimited(
 ) -> DataFrame:
     """Headerless delimited text with a fixed schema; quotes are ordinary characters.
 
-    With ``strict`` a row that does not fit the schema fails the job; otherwise
+    With ``strict`` a row that does not fit the schema fails the job, as far as
+    its columns are read: Spark does not convert the others. Otherwise
     such rows come back with null fields and their raw text in ``_corrupt``.
     """
     reader = spark.read.option("sep", sep).option("header", "false").option("quote", "\u0000")

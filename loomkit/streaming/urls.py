@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loomkit.operators.routing import URL_ROUTE_DEFAULT, URL_ROUTE_RULES
-from loomkit.plans.urls import routed_urls
+from loomkit.plans.urls import ROUTED_SCHEMA, routed_urls
 from loomkit.streaming.common import URL_VISITS_SCHEMA, arriving_files, start
 
 
@@ -36,4 +36,4 @@ def start_url_routes(
 
 def routed_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
     """visit_id, url, route committed so far (read through the sink's commit log)."""
-    return spark.read.parquet(out_dir).select("visit_id", "url", "route")
+    return spark.read.schema(ROUTED_SCHEMA).parquet(out_dir)

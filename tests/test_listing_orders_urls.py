@@ -129,7 +129,7 @@ def test_real_file_sources(spark, scratch):
     assert names == ["one.txt", "top.txt", "two.tsv"]
     inv = list_files(spark, str(root))
     summary = {r["name"]: (r["is_file"], r["n_files"], r["n_bytes"]) for r in directory_summary(
-        inv.selectExpr("regexp_replace(path, '^file:', '') as path", "length"), str(root)
+        inv, str(root)
     ).collect()}
     assert summary == {"a": (False, 2, 6 + 26), "top.txt": (True, 1, 6)}
     got = sorted(r["line"] for r in read_lines(spark, str(root / "a" / "one.txt")).collect())
