@@ -6,7 +6,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -103,10 +103,11 @@ def encoded(text: Column, ranks: str | None = None, leaf: int = LEAF) -> Column:
     """
     path = ranks or default_ranks()
 
-    @F.pandas_udf("binary")
-    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in parts:
-            yield pd.Series([encode_tree(t, path, leaf).astype("<u4").tobytes() if t else b"" for t in texts], dtype=object)
+            each = (t.as_py() for t in texts)
+            yield pa.array([encode_tree(t, path, leaf).astype("<u4").tobytes() if t else b"" for t in each], pa.binary())
 
     return encode(text)
 
@@ -115,9 +116,10 @@ def decoded(ids: Column, ranks: str | None = None, leaf: int = LEAF) -> Column:
     """The bytes that ids from ``encoded`` stand for; null ids give an empty value."""
     path = ranks or default_ranks()
 
-    @F.pandas_udf("binary")
-    def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in parts:
-            yield pd.Series([decode_tree(np.frombuffer(v, "<u4"), path, leaf) if v else b"" for v in values], dtype=object)
+            each = (v.as_py() for v in values)
+            yield pa.array([decode_tree(np.frombuffer(v, "<u4"), path, leaf) if v else b"" for v in each], pa.binary())
 
     return decode(ids)

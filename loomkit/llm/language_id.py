@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,18 +28,22 @@ BLOCK = 128
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
+#: Codes of n-grams by length: the bytes as a number, after the codes of longer ones.
+_FIRST = {3: 0, 2: 1 << 24, 1: (1 << 24) + (1 << 16)}
+_ALL_CODES = _FIRST[1] + 256
+
 
 @dataclass
 class LanguageModel:
     languages: list[str]
-    grams: np.ndarray  # sorted codes of known n-grams: the bytes as a number, plus length << 24
+    grams: np.ndarray  # sorted codes of known n-grams
     weights: np.ndarray  # one row for each n-gram, one column for each language
 
 
 def _codes(data: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
-    """The code of the n-gram at each byte; 0 where a text ends before."""
+    """The code of the n-gram at each byte; 0, as for three zero bytes, where a text ends before."""
     small = _LOWER[data].astype(np.uint32)
-    out = np.full(len(data), n << 24, np.uint32)
+    out = np.full(len(data), _FIRST[n], np.uint32)
     for i in range(n):
         out[: len(data) - i] |= small[i:] << np.uint32(8 * (n - 1 - i))
     for i in range(1, n):
@@ -54,7 +57,7 @@ class Presence:
 
     def __init__(self, grams: np.ndarray):
         self.count = len(grams)
-        self.place = np.full(4 << 24, self.count, np.uint16 if self.count < 1 << 16 else np.uint32)
+        self.place = np.full(_ALL_CODES, self.count, np.uint16 if self.count < 1 << 16 else np.uint32)
         self.place[grams] = np.arange(self.count)
 
     def blocks(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -123,14 +126,16 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def score(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         presence = Presence(model.grams)
         for texts in parts:
-            scores = [_scaled(block) @ model.weights for block in presence.blocks(pa.array(texts, pa.large_string()))]
+            scores = [_scaled(block) @ model.weights for block in presence.blocks(texts)]
             scores = np.concatenate(scores) if scores else np.zeros((0, len(model.languages)))
-            yield pd.DataFrame({"lang_pred": np.array(model.languages, object)[scores.argmax(axis=1)], "score": np.clip((scores.max(axis=1) + 1) / 2, 0, 1).astype("f8")})
+            best = pa.array(model.languages, pa.string()).take(pa.array(scores.argmax(axis=1)))
+            share = np.clip((scores.max(axis=1) + 1) / 2, 0, 1).astype("f8")
+            yield pa.StructArray.from_arrays([best, pa.array(share)], ["lang_pred", "score"])
 
     rows = packed(docs, text=text)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
