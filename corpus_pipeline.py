@@ -11,18 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.llm import bpe, decontaminate, language_id, near_duplicates, suffix_dedup
-from loomkit.llm.rows import written
+from loomkit.llm.rows import send_small_batches, written
 from loomkit.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leaves out documents whose text has no language: null, empty or without letters."""
+    send_small_batches(spark)
     found = language_id.identify(docs, language_id.fit(docs))
     return found.filter(found["lang_pred"] != language_id.UNDETERMINED).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each class of near copies."""
+    send_small_batches(spark)
     copies = near_duplicates.near_duplicates(docs).filter("doc_id <> class_id")
     return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
@@ -32,6 +34,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Every document stays, with the text that is left.
     """
+    send_small_batches(spark)
     cut = suffix_dedup.remove_repeated_strings(docs, whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
     return cut.withColumns({"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
@@ -45,6 +48,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``token_ids`` of each document, their number, and whether they decode to the same text."""
+    send_small_batches(spark)
     ids = docs.select("doc_id", "text", bpe.encoded(F.col("text")).alias("token_ids"))
     back = ids.withColumn("decoded", bpe.decoded(F.col("token_ids")))
     return back.select(

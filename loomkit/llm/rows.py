@@ -6,13 +6,24 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.sinks.workspace import fresh_dir
 
 #: Text bytes that one numpy pass handles; a longer text is a pass of its own.
 PASS_BYTES = 1_000_000
+#: Rows of whole texts that go to Python at once.
+BATCH_ROWS = 1000
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Sets the session to Arrow batches of ``BATCH_ROWS`` rows.
+
+    Spark's 10,000 rows suit numbers. With whole texts they take tens of
+    megabytes, several times over in the executor and in each Python worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def packed(df: DataFrame, **keys: str) -> DataFrame:
