@@ -15,7 +15,7 @@ from loomkit.functions.paths import base_name, parent_folder
 from loomkit.functions.text import count_tokens, decode_utf8, has_bom, split_lines
 from loomkit.operators import words
 from loomkit.operators.routing import with_hash_bucket
-from loomkit.sinks.files import part_number, read_tsv, write_bucket_files, write_tsv_file
+from loomkit.sinks.files import write_bucket_files, write_tsv_file
 from loomkit.sinks.workspace import fresh_dir, materialize
 from loomkit.sources import corpus
 from loomkit.sources.tables import read_table
@@ -40,11 +40,14 @@ def folder_word_counts(spark: SparkSession, tables_dir: str, folder: str = WORDS
 def word_count_one_file(
     spark: SparkSession, tables_dir: str, folder: str = WORDS_FOLDER, out_dir: str | None = None
 ) -> DataFrame:
-    """Word count written as one TSV file (word TAB n, by word bytes); read back."""
+    """Word count written as one TSV file (word TAB n, by word bytes); returns what was written.
+
+    The file is not parsed again: Spark's reader drops a U+FEFF that starts a file, which a word can.
+    """
     out_dir = out_dir or fresh_dir(spark, "word-count")
-    counts = folder_word_counts(spark, tables_dir, folder)
+    counts = materialize(folder_word_counts(spark, tables_dir, folder))
     write_tsv_file(counts, out_dir, ["word"], ["word", "n"])
-    return read_tsv(spark, out_dir, ["word", "n"], ["string", "bigint"])
+    return counts
 
 
 def word_count_hash_files(
@@ -54,12 +57,11 @@ def word_count_hash_files(
     folder: str = WORDS_FOLDER,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Word count written as n TSV files placed by the byte hash; read back with the file number."""
+    """Word count written as n TSV files placed by the byte hash; returns what was written, with the file number."""
     out_dir = out_dir or fresh_dir(spark, "word-count-hash")
-    counts = with_hash_bucket(folder_word_counts(spark, tables_dir, folder), "word", n_files)
+    counts = materialize(with_hash_bucket(folder_word_counts(spark, tables_dir, folder), "word", n_files))
     write_bucket_files(counts, out_dir, "bucket", n_files, ["word"], ["word", "n"])
-    back = read_tsv(spark, out_dir, ["word", "n"], ["string", "bigint"])
-    return back.withColumn("bucket", part_number(F.col("_metadata.file_name")))
+    return counts.select("word", "n", F.col("bucket").cast("int").alias("bucket"))
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str, folder: str = WORDS_FOLDER) -> DataFrame:

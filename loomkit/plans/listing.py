@@ -8,7 +8,7 @@ and how much name-node memory the namespace takes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions.paths import (
@@ -169,3 +169,40 @@ def directory_children_summary(spark: SparkSession, tables_dir: str, root: str =
         F.sum(_is_file().cast("bigint")).alias("n_files"),
         _file_sum(F.col("length")).alias("n_bytes"),
     )
+
+
+#: Parts in which one folder's lengths are summed up, so that a huge folder is no single task.
+MERGE_PARTS = 256
+
+
+def small_file_merge_plan(
+    spark: SparkSession, tables_dir: str, limit: int = SMALL_FILE_LIMIT, target: int = 128 * 1024 * 1024
+) -> DataFrame:
+    """path, folder, kind, length, merged_file: which small files to merge into which new file.
+
+    Small files (below ``limit`` bytes) of one folder and kind (the name's last
+    extension) are laid end to end, and a new file starts every ``target`` - ``limit``
+    bytes. So none exceeds ``target``, and the numbers have no gaps. A small
+    file without another of its folder and kind is left out, as are hidden ones.
+    """
+    if target < 2 * limit:
+        raise ValueError("target must be at least twice limit")
+    name = base_name("path")
+    files = fs_listing(spark, tables_dir).filter(_is_file() & (F.col("length") < limit) & ~is_hidden_name(name))
+    small = files.select(
+        "path",
+        parent_folder("path").alias("folder"),
+        F.regexp_extract(name, r"\.[^.]*\z", 0).alias("kind"),
+        F.col("length").cast("bigint").alias("length"),
+        F.pmod(F.xxhash64("path"), F.lit(MERGE_PARTS)).alias("part"),
+    )
+    group, part = ["folder", "kind"], ["folder", "kind", "part"]
+    parts = small.groupBy(*part).agg(F.sum("length").alias("size"), F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*part, F.sum("size").over(earlier).alias("before"), F.sum("n").over(whole).alias("n")).filter("n > 1")
+    inside = Window.partitionBy(*part).orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce("before", F.lit(0)) + F.coalesce("inside", F.lit(0))
+    return small.withColumn("inside", F.sum("length").over(inside)).join(parts, part).select(
+        "path", *group, "length", F.floor(start / F.lit(target - limit)).cast("bigint").alias("merged_file")
+    )
