@@ -142,13 +142,23 @@ def similar_pairs(shingles: np.ndarray, firsts: np.ndarray, threshold: float) ->
     return common.astype(np.float64) / np.maximum(union, 1) >= threshold
 
 
+def least_reached(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each text the smallest id that links in the matrix lead to, over any number of steps."""
+    while True:
+        near = np.where(linked, ids[None], np.iinfo(np.int64).max).min(axis=1)
+        lower = np.minimum(ids, near)
+        if np.array_equal(lower, ids):
+            return ids
+        ids = lower
+
+
 def verified_links(texts: DataFrame, words: int, threshold: float) -> DataFrame:
     """``doc``, ``root`` and ``links`` from texts with their candidate group.
 
     ``texts`` has ``task`` (what is compared together), ``pair`` (the two blocks
     of a large group, or one block twice), ``component``, ``block``, ``doc``,
     ``copies`` and ``text``. A text gets one row from each task: ``links``
-    counts copies of linked texts, ``root`` is the smallest linked id.
+    counts copies of linked texts, ``root`` is the smallest id that the task's links lead to.
     """
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -156,7 +166,7 @@ def verified_links(texts: DataFrame, words: int, threshold: float) -> DataFrame:
         shingles, firsts = shingle_sets(rows["text"].combine_chunks(), words)
         component, block, doc, copies = (rows[c].to_numpy() for c in ("component", "block", "doc", "copies"))
         crossing = bool(rows.num_rows) and rows["first"][0].as_py() != rows["second"][0].as_py()
-        root, links = doc.copy(), np.zeros(len(doc), np.int64)
+        root, links = np.zeros(len(doc), np.int64), np.zeros(len(doc), np.int64)
         edges = np.append(np.flatnonzero(np.diff(component, prepend=component[0] - 1)), len(doc))
         for a, b in zip(edges[:-1], edges[1:]):
             linked = similar_pairs(shingles[firsts[a] : firsts[b]], firsts[a : b + 1] - firsts[a], threshold)
@@ -165,8 +175,7 @@ def verified_links(texts: DataFrame, words: int, threshold: float) -> DataFrame:
             else:
                 np.fill_diagonal(linked, False)
             links[a:b] = linked @ copies[a:b]
-            least = np.where(linked, doc[None, a:b], np.iinfo(np.int64).max).min(axis=1)
-            root[a:b] = np.minimum(doc[a:b], least)
+            root[a:b] = least_reached(linked, doc[a:b])
         return pa.table({"doc": doc, "root": root, "links": links})
 
     return texts.groupBy("task", "first", "second").applyInArrow(compare, "doc long, root long, links long")

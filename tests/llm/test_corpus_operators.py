@@ -150,6 +150,15 @@ def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
     assert {(r["class_id"], r["n_links"]) for r in rows} == {(0, len(near) - 1)}
 
 
+def test_a_chain_of_links_is_one_class(spark):
+    words = _prose(random.Random(4), 200).split()
+    # Each text is linked with the one before and after it only, and ids fall towards both ends.
+    ids = [1, 10, 11, 2, 12, 3]
+    chain = [(i, " ".join(words[8 * k : 8 * k + 100])) for k, i in enumerate(ids)]
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(chain, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in rows} == {i: (1, 1 if i in (1, 3) else 2) for i in ids}
+
+
 def test_tree_encoding_equals_encoding_at_once(docs, texts):
     path = os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")
     whole = rank_encoding(path)
