@@ -23,16 +23,19 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomkit.operators.relational import MAX_BROADCAST_BYTES, estimated_bytes
+from loomkit.operators.relational import MAX_BROADCAST_BYTES, estimated_bytes, pairs_within
 from loomkit.sinks.workspace import ensure_checkpoint_dir
 
 #: Persons listing one friend that are paired with the others in one task.
 LISTERS_PER_BLOCK = 5_000
 
 
-def parse_lists(lists: DataFrame) -> DataFrame:
-    """list_id, line, status ('ok', 'blank' or 'bad'), person, friends (array)."""
-    line = F.col("line")
+def parse_lists(lists: DataFrame, *keep: str) -> DataFrame:
+    """list_id, kept columns, line, status ('ok', 'blank' or 'bad'), person, friends (array).
+
+    A null line is blank.
+    """
+    line = F.coalesce(F.col("line"), F.lit(""))
     has_colon = F.instr(line, ":") > 0
     left = F.trim(F.substring_index(line, ":", 1))
     right = F.when(has_colon, F.expr("substring(line, instr(line, ':') + 1)"))
@@ -42,7 +45,7 @@ def parse_lists(lists: DataFrame) -> DataFrame:
         .when(~has_colon | (left == ""), F.lit("bad"))
         .otherwise(F.lit("ok"))
     )
-    return lists.select("list_id", "line", status.alias("status"), left.alias("person"), friends.alias("friends"))
+    return lists.select("list_id", *keep, "line", status.alias("status"), left.alias("person"), friends.alias("friends"))
 
 
 def bad_lines(lists: DataFrame) -> DataFrame:
@@ -82,19 +85,8 @@ def mutual_pairs(e: DataFrame) -> DataFrame:
 
 
 def shared_friend_rows(e: DataFrame, listers: int = LISTERS_PER_BLOCK) -> DataFrame:
-    """a, b, friend for a < b that both list ``friend``.
-
-    The listers of a friend are split into blocks of about ``listers`` persons,
-    and each block meets all listers in a task of its own, so the pairs of a
-    very popular friend are spread over many tasks.
-    """
-    blocks = e.groupBy("friend").agg(F.ceil(F.count(F.lit(1)) / listers).cast("int").alias("blocks"))
-    sized = e.join(blocks, "friend")
-    block = F.pmod(F.xxhash64("person"), F.col("blocks")).cast("int")
-    left = sized.select(F.col("person").alias("a"), "friend", block.alias("block"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    right = sized.select(F.col("person").alias("b"), "friend", every.alias("block"))
-    return left.join(right, ["friend", "block"]).filter(F.col("a") < F.col("b")).select("friend", "a", "b")
+    """friend, a, b for a < b that both list ``friend``."""
+    return pairs_within(e, "friend", "person", listers)
 
 
 def common_friends(e: DataFrame) -> DataFrame:

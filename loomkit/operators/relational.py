@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomkit.sinks.workspace import materialize
+
 # Dimensions above this many bytes of column data are not broadcast.
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
@@ -57,6 +59,22 @@ def lookup_join(
     return facts.join(dim, on, how)
 
 
+def pairs_within(df: DataFrame, group: str, member: str, per_block: int) -> DataFrame:
+    """``group``, a, b for every two members a < b of a group; rows of ``df`` are distinct.
+
+    The members of a group are split into blocks of about ``per_block``, and
+    each block meets all members in a task of its own, so the pairs of a very
+    large group are spread over many tasks.
+    """
+    blocks = df.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / per_block).cast("int").alias("blocks"))
+    sized = df.join(blocks, group)
+    block = F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")
+    left = sized.select(F.col(member).alias("a"), group, block.alias("block"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    right = sized.select(F.col(member).alias("b"), group, every.alias("block"))
+    return left.join(right, [group, "block"]).filter(F.col("a") < F.col("b")).select(group, "a", "b")
+
+
 def top_per_group(
     df: DataFrame,
     group: Sequence[str],
@@ -75,6 +93,24 @@ def top_per_group(
     return df.withColumn(rank_col, ranker.over(w)).filter(F.col(rank_col) <= k)
 
 
+def with_overall_rank(df: DataFrame, *order: Column) -> tuple[DataFrame, int]:
+    """``df`` with ``rank``, each row's number from 1 in the order, and the number of rows.
+
+    The sort is spread over tasks. A row's rank is its place in its partition
+    plus the rows of the partitions before; only their sizes, one row each,
+    come together. The order must leave no ties.
+    """
+    ordered = materialize(df.orderBy(*order)).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")
+    )
+    sizes = ordered.groupBy("_part").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = materialize(sizes.withColumn("_before", F.coalesce(before, F.lit(0))))
+    n_rows = starts.select(F.sum("_n")).first()[0] or 0
+    rank = F.col("_id") - F.col("_first") + F.col("_before") + 1
+    return ordered.join(F.broadcast(starts), "_part").select(*df.columns, rank.alias("rank")), int(n_rows)
+
+
 def best_per_group(df: DataFrame, group: Sequence[str], sort_key: Column, fields: Sequence[str]) -> DataFrame:
     """The row with the smallest ``sort_key`` per group, as an aggregate.
 

@@ -33,7 +33,7 @@ def line_fields(line: Column) -> Column:
 
 
 def with_traffic_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds phone, up_flow, down_flow, sum_flow, domain, status and reason.
+    """Adds phone, up_flow, down_flow, ip, domain, status and reason.
 
     ``reason`` is null for a valid line and otherwise names the first failed
     check: null_line, too_few_fields, bad_up or bad_down. Columns that a later
@@ -53,6 +53,7 @@ def with_traffic_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
         F.try_element_at(fields, F.lit(2)).alias("phone"),
         strict_long(F.try_element_at(fields, F.lit(-3))).alias("up_flow"),
         strict_long(F.try_element_at(fields, F.lit(-2))).alias("down_flow"),
+        F.when(n >= 7, F.try_element_at(fields, F.lit(3))).otherwise(F.lit("")).alias("ip"),
         F.when(n >= 7, F.try_element_at(fields, F.lit(4))).otherwise(F.lit("")).alias("domain"),
         F.try_element_at(fields, F.lit(-1)).alias("status"),
     )
@@ -63,7 +64,7 @@ def with_traffic_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
         .when(F.col("down_flow").isNull(), F.lit(BAD_DOWN))
     )
     return parsed.select(
-        *original, "phone", "up_flow", "down_flow", "domain", "status", reason.alias("reason")
+        *original, "phone", "up_flow", "down_flow", "ip", "domain", "status", reason.alias("reason")
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from loomkit.functions.text import split_lines, split_tokens
 from loomkit.functions.times import utc_day
+from loomkit.operators import graph
 from loomkit.operators import traffic as T
 from loomkit.operators.words import word_count
 from loomkit.sinks.store import TotalsStore
@@ -225,6 +226,43 @@ def order_totals_merge(spark: SparkSession, tables_dir: str, store_dir: str | No
     )
 
 
+# --- friend edges --------------------------------------------------------------
+
+
+def edge_store(spark: SparkSession, root: str) -> TotalsStore:
+    return TotalsStore(spark, root, ["person", "friend"], {})
+
+
+def friend_lists_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stores the edges of ``friend_lists``, then adds each day's new ones; returns person, friend.
+
+    Lines that cannot be parsed are recorded with the batch they came in
+    (``seen_ids`` of the store: source, id, line), so a rerun adds none twice.
+    """
+    store = edge_store(spark, store_dir or fresh_dir(spark, "friend-edge-store"))
+    if not store.has_batch("first lists"):
+        lists = read_table(spark, tables_dir, "friend_lists").select("list_id", "line")
+        bad = graph.bad_lines(lists).select(F.lit("friend_lists").alias("source"), F.col("list_id").alias("id"), "line")
+        store.merge("first lists", graph.edges(lists), seen=bad)
+    updates = read_table(spark, tables_dir, "friend_list_updates")
+    days = pending_days(updates, "received_at", store)
+    if days:
+        dated = updates.filter(on_days(F.col("received_at"), days)).select(
+            F.col("update_id").alias("list_id"), "line", utc_day(F.col("received_at")).alias(DAY)
+        )
+        parsed = graph.parse_lists(dated, DAY)
+        listed = parsed.filter("status = 'ok'").select(DAY, "person", F.explode("friends").alias("friend"))
+        first = listed.filter("person <> friend").groupBy("person", "friend").agg(F.min(DAY).alias(DAY))
+        new = stage_by_day(first.join(store.current(), ["person", "friend"], "left_anti"), "edge-days")
+        bad = parsed.filter("status = 'bad'").select(
+            F.lit("friend_list_updates").alias("source"), F.col("list_id").alias("id"), "line", DAY
+        )
+        bad = stage_by_day(bad.distinct(), "bad-line-days")
+        for day in days:
+            store.merge(day.isoformat(), of_day(new, day), seen=of_day(bad, day))
+    return store.current()
+
+
 def _current_or_empty(store: TotalsStore, schema: str) -> DataFrame:
     current = store.current()
     if current is None:

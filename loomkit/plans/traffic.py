@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from loomkit.functions.times import utc_day, utc_hour, whole_seconds
 from loomkit.operators import traffic as T
+from loomkit.operators.relational import with_overall_rank
 from loomkit.operators.routing import PHONE_PREFIX_RULES, with_prefix_bucket
 from loomkit.sinks.files import (
     part_number,
     read_lines_with_position,
     read_tsv,
+    split_tsv_from_end,
     write_bucket_files,
     write_tsv_file,
 )
@@ -92,6 +94,49 @@ def bucket_file_layout(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
 
 
+def traffic_totals_by_flow_files(
+    spark: SparkSession, tables_dir: str, n: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """Per-phone totals as n TSV files in one order, largest total first; returns them with file and rank.
+
+    Files hold equal numbers of phones. Bad lines go to a quarantine table.
+    """
+    out_dir = new_dir(spark, out_dir, "traffic-by-flow")
+    log = traffic_log(spark, tables_dir)
+    write_quarantine(log, f"{out_dir}/quarantine")
+    totals = T.traffic_totals(T.traffic_records(log))
+    ranked, n_phones = with_overall_rank(totals, F.col("sum_flow").desc(), F.col("phone").asc())
+    placed = ranked.withColumn("file", F.floor((F.col("rank") - 1) * n / F.lit(max(n_phones, 1))).cast("int"))
+    write_bucket_files(placed, f"{out_dir}/totals", "file", n, ["rank"], TOTALS_COLUMNS)
+    lines = read_lines_with_position(spark, f"{out_dir}/totals").withColumn("file", part_number(F.col("file_name")))
+    sizes = lines.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("file", F.coalesce(before, F.lit(0)).alias("before"))
+    fields = split_tsv_from_end(F.col("line"), TOTALS_COLUMNS)
+    return lines.join(F.broadcast(starts), "file").select(
+        *[f.cast(t).alias(c) for f, c, t in zip(fields, TOTALS_COLUMNS, TOTALS_TYPES)],
+        "file",
+        (F.col("before") + F.col("position")).cast("bigint").alias("rank"),
+    )
+
+
+def traffic_log_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the log as a typed table, one folder per event day, each log_id once; returns it.
+
+    Invalid lines go to a quarantine table, once per log_id too. Rows without
+    an event time are in a folder of their own. A large day is written by several tasks.
+    """
+    out_dir = new_dir(spark, out_dir, "traffic-table")
+    log = traffic_log(spark, tables_dir).select("log_id", "source_file", "event_time", "line").dropDuplicates(["log_id"])
+    write_quarantine(log, f"{out_dir}/quarantine")
+    typed = T.valid_traffic(log).select(
+        "log_id", "event_time", utc_day(F.col("event_time")).alias("day"),
+        "phone", "ip", "domain", "up_flow", "down_flow", "status",
+    )
+    typed.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(f"{out_dir}/rows")
+    return spark.read.schema(typed.schema).parquet(f"{out_dir}/rows").select(typed.columns)
+
+
 def traffic_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source file: n_rows, n_valid, n_invalid, n_extra_copies."""
     parsed = T.with_traffic_fields(traffic_log(spark, tables_dir))

@@ -37,7 +37,10 @@ COMBINERS = ("sum", "max")
 
 
 class TotalsStore:
-    """Per-key totals under ``root``, combined column by column with sum or max."""
+    """Per-key totals under ``root``, combined column by column with sum or max.
+
+    Without columns to combine it is a set of keys.
+    """
 
     def __init__(
         self,
@@ -91,6 +94,8 @@ class TotalsStore:
         if not parts:
             return None
         rows = self.spark.read.parquet(*parts)
+        if not self.combine:
+            return rows.select(*self.keys).distinct()
         aggs = []
         for c, how in self.combine.items():
             agg = F.sum(c) if how == "sum" else F.max(c)

@@ -7,18 +7,25 @@
   schema and no inference; malformed rows fail the job or are returned aside.
 * :func:`list_files` - a recursive file inventory (path, name, length,
   modified) built from file metadata only; file contents are never read.
+* :func:`list_tree` - the same with hidden files, listed by tasks.
+* :func:`packed_splits` - a folder of tiny files read many to a split.
 * :func:`pack_files` - every small file as one (path, content, n_bytes) row.
 
-Spark skips names starting with '_' or '.', as Hadoop's file inputs do.
+Apart from ``list_tree``, names starting with '_' or '.' are skipped, as Hadoop's file inputs do.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs as pa_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loomkit.functions.paths import base_name
+from loomkit.sinks.workspace import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -67,6 +74,60 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return listing.select("path", base_name("path").alias("name"), "length", "modified")
 
 
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """path, length, modified of every file below ``root``, hidden and empty ones included.
+
+    Each level of folders is listed by one job, its folders spread over tasks.
+    Folders are opened through Arrow's file systems.
+    """
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                store, path = pa_fs.FileSystem.from_uri(folder)
+                prefix = folder[: len(folder) - len(path)] if folder.endswith(path) else ""
+                found = store.get_file_info(pa_fs.FileSelector(path))
+                for at in range(0, len(found), 10_000):
+                    part = found[at : at + 10_000]
+                    columns = {
+                        "path": [prefix + f.path for f in part],
+                        "is_dir": [f.type == pa_fs.FileType.Directory for f in part],
+                        "length": [f.size or 0 for f in part],
+                        "modified": pa.array([f.mtime for f in part], pa.timestamp("us", "UTC")),
+                    }
+                    yield pa.RecordBatch.from_pydict(columns)
+
+    folders = spark.createDataFrame([(root.rstrip("/") or "/",)], "path string")
+    files = None
+    while files is None or not folders.isEmpty():
+        spread = folders.repartition(spark.sparkContext.defaultParallelism)
+        level = materialize(spread.mapInArrow(children, "path string, is_dir boolean, length long, modified timestamp"))
+        found = level.filter("not is_dir").drop("is_dir")
+        files = found if files is None else files.unionByName(found)
+        folders = level.filter("is_dir").select("path")
+    return files
+
+
+def packed_splits(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """path and content of a folder's visible files, read many to a split, and the number of splits.
+
+    Spark by default makes at least one split per core, however small the files
+    are. Here a split is filled up to ``spark.sql.files.maxPartitionBytes``.
+    """
+    least = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(least, None)
+    spark.conf.set(least, "1")
+    try:
+        files = spark.read.format("binaryFile").load(folder).select("path", "content", F.spark_partition_id().alias("split"))
+        read = materialize(files)
+    finally:
+        if before is None:
+            spark.conf.unset(least)
+        else:
+            spark.conf.set(least, before)
+    return read.select("path", "content"), read.select("split").distinct().count()
+
+
 def pack_files(spark: SparkSession, root: str) -> DataFrame:
     """path, content, n_bytes: each visible file below ``root`` as one row."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
