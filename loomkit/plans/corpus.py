@@ -8,14 +8,16 @@ folder, and fail rather than overwrite an existing folder.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.functions.paths import base_name, parent_folder
-from loomkit.functions.text import count_tokens, decode_utf8, has_bom, split_lines
+from loomkit.functions.text import count_tokens, decode_utf8, has_bom, split_lines, split_tokens
 from loomkit.operators import words
 from loomkit.operators.routing import with_hash_bucket
-from loomkit.sinks.files import write_bucket_files, write_tsv_file
+from loomkit.sinks.files import file_lines, write_bucket_files, write_tsv_file
 from loomkit.sinks.workspace import fresh_dir, materialize
 from loomkit.sources import corpus
 from loomkit.sources.tables import read_table
@@ -117,32 +119,31 @@ def hash_bucket_balance(
 
 
 def corpus_folder_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """folder, n_files, n_bytes, n_lines, n_tokens, n_words over visible files."""
-    files = corpus.visible_files(text_files(spark, tables_dir)).withColumn(
-        "folder", parent_folder("path")
+    """folder, n_files, n_bytes, n_lines, n_tokens, n_words over visible files.
+
+    Each file is decoded once and gives one row for itself, without a word, and
+    one for each token; both are combined per folder and word in the task that read them.
+    """
+    files = corpus.visible_files(text_files(spark, tables_dir)).select(
+        parent_folder("path").alias("folder"),
+        F.octet_length("content").cast("bigint").alias("n_bytes"),
+        split_lines(decode_utf8("content")).alias("lines"),
     )
-    per_folder = files.groupBy("folder").agg(
-        F.count(F.lit(1)).alias("n_files"),
-        F.sum(F.octet_length("content")).cast("bigint").alias("n_bytes"),
+    words_of = F.flatten(F.transform("lines", split_tokens))
+    rows = files.select(
+        "folder", "n_bytes", F.size("lines").alias("n_lines"), F.posexplode(F.concat(F.array(F.lit(None)), words_of)).alias("at", "word")
     )
-    lines = files.select("folder", F.explode(split_lines(decode_utf8("content"))).alias("line"))
-    line_stats = lines.groupBy("folder").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum(count_tokens("line")).cast("bigint").alias("n_tokens")
+    own = F.col("at") == 0
+    per_word = rows.groupBy("folder", "word").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(own, F.col("n_bytes"))).alias("bytes"), F.sum(F.when(own, F.col("n_lines"))).alias("lines")
     )
-    tokens = corpus.file_words(files.select("content", F.col("folder").alias("path")))
-    distinct = tokens.groupBy("path").agg(F.count_distinct("word").alias("n_words"))
-    distinct = distinct.withColumnRenamed("path", "folder")
-    return (
-        per_folder.join(line_stats, "folder", "left")
-        .join(distinct, "folder", "left")
-        .select(
-            "folder",
-            "n_files",
-            "n_bytes",
-            F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
-            F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
-            F.coalesce("n_words", F.lit(0)).cast("bigint").alias("n_words"),
-        )
+    token = F.col("word").isNotNull()
+    return per_word.groupBy("folder").agg(
+        F.sum(F.when(~token, F.col("n"))).alias("n_files"),
+        F.sum("bytes").alias("n_bytes"),
+        F.sum("lines").alias("n_lines"),
+        F.coalesce(F.sum(F.when(token, F.col("n"))), F.lit(0)).cast("bigint").alias("n_tokens"),
+        F.count("word").alias("n_words"),
     )
 
 
@@ -259,8 +260,8 @@ def compact_small_files(
     lines = corpus.file_lines(corpus.folder_files(text_files(spark, tables_dir), folder)).select("line")
     total = lines.select(F.sum(F.octet_length("line") + 1)).first()[0] or 0
     n_files = max(1, -(-int(total) // target_bytes))
-    lines.repartition(n_files).write.mode("errorifexists").text(out_dir)
-    back = spark.read.text(out_dir).withColumnRenamed("value", "line")
+    lines.repartition(n_files).select(file_lines(F.col("line"))).write.mode("errorifexists").text(out_dir)
+    back = spark.read.option("lineSep", "\n").text(out_dir).withColumnRenamed("value", "line")
     return back.groupBy("line").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -324,16 +325,17 @@ def roster_tsv_load(
 def heavy_hitter_words_approx(
     spark: SparkSession, tables_dir: str, share: float = 0.01, folder: str = WORDS_FOLDER
 ) -> DataFrame:
-    """word, n_est for words making up at least ``share`` of all tokens.
+    """word, n_est for words making up at least ``share`` of all tokens, from one pass.
 
-    Counting uses partial aggregation, whose memory per task is bounded by the
-    words seen in that task and spills beyond it; the counts are exact, which
-    is within any error allowance.
+    A frequent-items sketch of fixed size counts the words. Its estimates are never
+    below the true count and exceed it by a fifth of the threshold at most.
     """
-    counts = materialize(folder_word_counts(spark, tables_dir, folder))
-    total = counts.select(F.sum("n")).first()[0] or 0
-    return counts.filter(F.col("n") >= F.lit(share * total)).select(
-        "word", F.col("n").alias("n_est")
+    tracked = max(10_000, math.ceil(20 / share))
+    tokens = corpus.file_words(corpus.folder_files(text_files(spark, tables_dir), folder))
+    top = F.expr(f"approx_top_k(word, {math.ceil(2 / share)}, {tracked})")
+    found = tokens.agg(F.count(F.lit(1)).alias("total"), top.alias("top")).select("total", F.inline("top"))
+    return found.filter(F.col("count") >= share * F.col("total")).select(
+        F.col("item").alias("word"), F.col("count").alias("n_est")
     )
 
 

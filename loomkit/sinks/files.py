@@ -28,12 +28,22 @@ def tsv_line(columns: Sequence[str]) -> Column:
     return F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
 
 
+def file_lines(line: Column) -> Column:
+    """Lines to write, in the order of their partition, one partition to a file.
+
+    Readers drop one U+FEFF at the start of a file as its byte-order mark, so a
+    first line that starts with U+FEFF gets a mark before it.
+    """
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    return F.when(first & line.startswith("\ufeff"), F.concat(F.lit("\ufeff"), line)).otherwise(line).alias("value")
+
+
 def write_tsv_file(df: DataFrame, path: str, order_by: Sequence[str], columns: Sequence[str]) -> None:
     """One TSV file at ``path`` (a new folder), rows ascending by ``order_by``."""
     (
         df.repartition(1)
         .sortWithinPartitions(*order_by)
-        .select(tsv_line(columns).alias("value"))
+        .select(file_lines(tsv_line(columns)))
         .write.mode("errorifexists")
         .text(path)
     )
@@ -60,7 +70,7 @@ def write_bucket_files(
         df.withColumn(bucket, checked)
         .repartitionById(n, F.col(bucket))
         .sortWithinPartitions(*order_by)
-        .select(tsv_line(columns).alias("value"))
+        .select(file_lines(tsv_line(columns)))
         .write.mode("errorifexists")
         .text(path)
     )

@@ -45,22 +45,26 @@ def read_delimited(
 ) -> DataFrame:
     """Headerless delimited text with a fixed schema; quotes are ordinary characters.
 
-    With ``strict`` a row that does not fit the schema fails the job, as far as
-    its columns are read: Spark does not convert the others. Otherwise
-    such rows come back with null fields and their raw text in ``_corrupt``.
+    With ``strict`` a row that does not fit the schema fails the job, whichever
+    columns it reads. Otherwise such rows come back with null fields and their
+    raw text in ``_corrupt``.
     """
-    reader = spark.read.option("sep", sep).option("header", "false").option("quote", "\u0000")
-    if strict:
-        reader = reader.option("mode", "FAILFAST")
-        return reader.schema(schema).csv(path)
-    full = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    full = StructType(list(full.fields)).add("_corrupt", "string")
-    return (
-        reader.option("mode", "PERMISSIVE")
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = (
+        spark.read.option("sep", sep)
+        .option("header", "false")
+        .option("quote", "\u0000")
+        .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt")
-        .schema(full)
+        .schema(StructType(list(fields.fields)).add("_corrupt", "string"))
         .csv(path)
     )
+    if not strict:
+        return rows
+    # The check names every column, because Spark converts only columns that are used.
+    used = F.hash(*[f"`{n}`" for n in fields.names]).cast("string")
+    failed = F.raise_error(F.concat(F.lit("malformed row: "), F.col("_corrupt"), F.lit(" "), used))
+    return rows.filter(F.when(F.col("_corrupt").isNull(), True).otherwise(failed.cast("boolean"))).drop("_corrupt")
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:

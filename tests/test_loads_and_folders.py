@@ -10,8 +10,9 @@ import pytest
 
 import brute
 from conftest import ODD, SMALL
-from loomkit.plans import folders, merges, orders, traffic
+from loomkit.plans import corpus, folders, merges, orders, traffic
 from loomkit.sinks.fs import list_names
+from loomkit.sources.files import read_delimited
 
 
 def table(tables_dir: str, name: str) -> list[dict]:
@@ -126,3 +127,25 @@ def test_folder_summary_counts_hidden_and_empty_files(spark, real_folder, scheme
     got = {tuple(r) for r in folders.folder_listing_summary(spark, scheme + real_folder).collect()}
     want = {(f"f{i}.txt", True, 1, 17 if i else 0) for i in range(9)}
     assert got == want | {("_hidden", True, 1, 8), ("deep", False, 2, 8)}
+
+
+@pytest.mark.parametrize("columns", [["name"], ["id"], []])
+def test_strict_reading_fails_on_a_bad_row_whatever_is_read(spark, scratch, columns):
+    (scratch / "good.tsv").write_text('1\t"a\n2\tb\n')
+    (scratch / "bad.tsv").write_text("1\ta\nx\tb\n")
+    good = read_delimited(spark, str(scratch / "good.tsv"), "id int, name string")
+    assert [tuple(r) for r in good.collect()] == [(1, '"a'), (2, "b")] and good.count() == 2
+    bad = read_delimited(spark, str(scratch / "bad.tsv"), "id int, name string")
+    with pytest.raises(Exception, match="malformed row"):
+        bad.select(columns).collect() if columns else bad.count()
+
+
+def test_compacted_lines_keep_a_leading_feff_in_many_files(spark, scratch):
+    # Made up for the test: every line starts with U+FEFF, after the file's own byte-order mark.
+    lines = [f"﻿line {i}" for i in range(40)]
+    content = bytearray(("﻿" + "\r\n".join(lines)).encode())
+    files = spark.createDataFrame([("/corpus/lines/a.txt", None, content)], "path string, modified timestamp, content binary")
+    files.write.parquet(str(scratch / "text_files.parquet"))
+    got = corpus.compact_small_files(spark, str(scratch), out_dir=str(scratch / "out"), target_bytes=100).collect()
+    assert {(r["line"], r["n"]) for r in got} == {(line, 1) for line in lines}
+    assert len([n for n in list_names(spark, str(scratch / "out")) if n.startswith("part-")]) > 3
