@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.llm import bpe, decontaminate, language_id, near_duplicates, neighbours, sharding, suffix_dedup, token_files, token_lengths, window_dedup
+from loomkit.llm.rows import send_small_batches
 from loomkit.sources.tables import read_table
 
 SHARDS = 8
@@ -89,6 +90,7 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
+    send_small_batches(spark)
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
