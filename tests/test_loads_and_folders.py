@@ -118,7 +118,7 @@ def real_folder(scratch):
 
 def test_small_files_share_splits(spark, real_folder):
     got = folders.word_count_small_files(spark, real_folder).collect()
-    assert {(r["word"], r["n"]) for r in got} == {("one", 8), ("two", 8), ("one�", 8)}
+    assert {(r["word"], r["n"]) for r in got} == {("one", 8), ("two", 8), ("one\ufffd", 8)}
     assert {r["n_splits"] for r in got} == {1}
 
 
@@ -142,8 +142,8 @@ def test_strict_reading_fails_on_a_bad_row_whatever_is_read(spark, scratch, colu
 
 def test_compacted_lines_keep_a_leading_feff_in_many_files(spark, scratch):
     # Made up for the test: every line starts with U+FEFF, after the file's own byte-order mark.
-    lines = [f"﻿line {i}" for i in range(40)]
-    content = bytearray(("﻿" + "\r\n".join(lines)).encode())
+    lines = [f"\ufeffline {i}" for i in range(40)]
+    content = bytearray(("\ufeff" + "\r\n".join(lines)).encode())
     files = spark.createDataFrame([("/corpus/lines/a.txt", None, content)], "path string, modified timestamp, content binary")
     files.write.parquet(str(scratch / "text_files.parquet"))
     got = corpus.compact_small_files(spark, str(scratch), out_dir=str(scratch / "out"), target_bytes=100).collect()
