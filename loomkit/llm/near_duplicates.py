@@ -23,6 +23,8 @@ from loomkit.llm.rows import passes, written
 TREES, LONGEST_PREFIX = 32, 8
 #: Texts of one candidate group that are compared at once; larger groups are split in blocks.
 BLOCK = 256
+#: Texts under one prefix whose sketches are compared at once.
+SKETCH_BLOCK = 2048
 #: Shared shingles that one matrix product covers.
 COLUMNS = 4096
 
@@ -98,11 +100,35 @@ def signatures(docs: DataFrame, words: int, length: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc long, same long, prefixes array<long>, sketch binary")
 
 
-def candidate_links(classes: DataFrame, least_alike: float) -> DataFrame:
-    """``doc`` and ``leader``: links that connect texts with a common prefix and similar sketches.
+def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The Jaccard index that two sketches show, with chance matches of 8-bit minima taken off."""
+    return (np.count_nonzero(a == b, axis=-1) / a.shape[-1] * 256 - 1) / 255
+
+
+def in_blocks(members: DataFrame, group: str, most: int) -> DataFrame:
+    """Deals the members of groups to comparisons, named by ``task``, ``first`` and ``second``.
 
-    In each group under a prefix, every text is linked with the smallest id
-    only, so a group of any size costs one row for each of its texts.
+    ``members`` has ``doc`` and the ``size`` of its group. Groups of up to
+    ``most`` members share tasks. Larger ones are split in blocks, and every
+    two blocks meet.
+    """
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = parts * 4
+    last = F.ceil(F.col("size") / most).cast("int") - 1
+    placed = members.withColumns({"last": last, "block": F.pmod(F.xxhash64("doc"), last + 1).cast("int")})
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last")))).withColumns(
+        {
+            "task": F.when(F.col("last") == 0, F.pmod(F.xxhash64(group), F.lit(shared))).otherwise(F.col(group)),
+            "first": F.least("block", "other"),
+            "second": F.greatest("block", "other"),
+        }
+    ).drop("size", "last", "other")
+
+
+def leader_links(classes: DataFrame, least_alike: float) -> DataFrame:
+    """``doc`` and ``leader``: links of texts with the smallest id under a common prefix, if their sketches are similar.
+
+    A group of any size costs one row for each of its texts.
     """
     met = classes.select("doc", F.explode("prefixes").alias("prefix"))
     leaders = met.groupBy("prefix").agg(F.min("doc").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -110,8 +136,7 @@ def candidate_links(classes: DataFrame, least_alike: float) -> DataFrame:
 
     @F.pandas_udf("double")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        same = [np.count_nonzero(np.frombuffer(x, np.uint8) == np.frombuffer(y, np.uint8)) / len(x) for x, y in zip(a, b)]
-        return (pd.Series(same, dtype="f8") * 256 - 1) / 255
+        return pd.Series([likeness(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)) for x, y in zip(a, b)], dtype="f8")
 
     sketches = classes.select("doc", "sketch")
     both = links.join(sketches, "doc").join(sketches.select(F.col("doc").alias("leader"), F.col("sketch").alias("other")), "leader")
@@ -122,6 +147,51 @@ def candidate_links(classes: DataFrame, least_alike: float) -> DataFrame:
     return least.select("doc", F.col("least").alias("leader")).unionByName(others.distinct())
 
 
+def joining_links(members: DataFrame, least_alike: float) -> DataFrame:
+    """``doc`` and ``leader``: roots to join, as texts of both have a common prefix and similar sketches.
+
+    ``members`` has ``prefix``, the ``size`` of its group, ``doc``, ``root`` and
+    ``sketch``. All texts of a group with different roots are compared.
+    """
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks().sort_by("prefix")
+        prefix, block = rows["prefix"].to_numpy(), rows["block"].to_numpy()
+        root = rows["root"].to_numpy().copy()
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(root), -1)
+        crossing = rows["first"][0].as_py() != rows["second"][0].as_py()
+        joined: tuple[list, list] = ([], [])
+        for step in range(1, len(root)):
+            a = np.flatnonzero(prefix[step:] == prefix[:-step])
+            if not len(a):
+                break
+            a = a[(root[a] != root[a + step]) & (not crossing or block[a] != block[a + step])]
+            for i in a[likeness(sketches[a], sketches[a + step]) >= least_alike]:
+                low, high = sorted((root[i], root[i + step]))
+                if low != high:
+                    joined[0].append(high)
+                    joined[1].append(low)
+                    root[root == high] = low
+        return pa.table({"doc": pa.array(joined[0], pa.int64()), "leader": pa.array(joined[1], pa.int64())})
+
+    return in_blocks(members, "prefix", SKETCH_BLOCK).groupBy("task", "first", "second").applyInArrow(compare, "doc long, leader long")
+
+
+def candidate_links(classes: DataFrame, least_alike: float) -> DataFrame:
+    """``doc`` and ``leader``: links that connect all texts with a common prefix and similar sketches.
+
+    Most meet through the smallest id under their prefix. Where that leaves a
+    group in several parts, the texts of different parts are compared directly,
+    since two near copies can both be unlike the smallest id.
+    """
+    near = connected(leader_links(classes, least_alike), "doc", "leader").withColumnRenamed("node", "doc")
+    rooted = classes.join(near, "doc", "left").select("doc", F.coalesce("root", "doc").alias("root"), F.explode("prefixes").alias("prefix"))
+    sizes = rooted.groupBy("prefix").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+    parted = written(rooted.join(sizes.filter("low <> high").select("prefix", "size"), "prefix"))
+    joining = joining_links(parted.join(classes.select("doc", "sketch"), "doc"), least_alike)
+    return near.filter("doc <> root").withColumnRenamed("root", "leader").unionByName(joining)
+
+
 def similar_pairs(shingles: np.ndarray, firsts: np.ndarray, threshold: float) -> np.ndarray:
     """A square matrix that says which texts have a Jaccard index of ``threshold`` or more."""
     sizes = np.diff(firsts)
@@ -202,29 +272,19 @@ def near_duplicates(
     """
     source = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc"), F.col(f"`{text}`").alias("text"))
     usable = source.filter("doc is not null and text is not null")
-    signed = written(signatures(usable, words, prefix_length(threshold, recall)))
+    length = prefix_length(threshold, recall)
+    signed = written(signatures(usable, words, length))
     same = signed.groupBy("same").agg(F.min("doc").alias("first"), F.countDistinct("doc").alias("copies"))
     owners = written(signed.select("doc", "same").join(same, "same").select("doc", "first", "copies").distinct())
     classes = written(signed.join(owners.filter("doc = first").select("doc"), "doc", "left_semi").dropDuplicates(["doc"]))
 
-    grouped = connected(candidate_links(classes, threshold - 0.2), "doc", "leader")
-    sizes = grouped.groupBy(F.col("root").alias("component")).agg(F.count(F.lit(1)).alias("size"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    last = F.ceil(F.col("size") / BLOCK).cast("int") - 1
-    placed = grouped.withColumnRenamed("root", "component").join(sizes, "component").select(
-        "component", "node", last.alias("last"), F.pmod(F.xxhash64("node"), last + 1).cast("int").alias("block")
-    )
-    others = F.explode(F.sequence(F.lit(0), F.col("last")))
-    tasks = placed.withColumn("other", others).select(
-        F.when(F.col("last") == 0, F.pmod(F.xxhash64("component"), F.lit(parts * 4))).otherwise(F.col("component") + parts * 4).alias("task"),
-        F.least("block", "other").alias("first"),
-        F.greatest("block", "other").alias("second"),
-        "component",
-        "block",
-        F.col("node").alias("doc"),
-    )
+    # Five standard errors below the threshold, so that chance hides no pair.
+    least_alike = threshold - 5 * (threshold * (1 - threshold) / (TREES * length)) ** 0.5
+    grouped = connected(candidate_links(classes, least_alike), "doc", "leader").select(F.col("root").alias("component"), F.col("node").alias("doc"))
+    placed = written(grouped.join(grouped.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component"))
+    tasks = in_blocks(placed, "component", BLOCK)
     members = owners.filter("doc = first").select("doc", "copies")
-    texts = usable.dropDuplicates(["doc"]).join(written(placed.select(F.col("node").alias("doc"))), "doc", "left_semi")
+    texts = usable.dropDuplicates(["doc"]).join(placed.select("doc"), "doc", "left_semi")
     linked = written(verified_links(tasks.join(members, "doc").join(texts, "doc"), words, threshold))
     links = linked.groupBy("doc").agg(F.sum("links").alias("links"))
     roots = connected(linked.filter("doc <> root"), "doc", "root")

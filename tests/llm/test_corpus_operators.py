@@ -150,6 +150,14 @@ def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
     assert {(r["class_id"], r["n_links"]) for r in rows} == {(0, len(near) - 1)}
 
 
+def test_near_copies_meet_although_both_are_unlike_the_smallest_id(spark):
+    sketches = {1: b"a" * 90, 2: b"b" * 90, 3: b"b" * 85 + b"c" * 5, 4: b"d" * 90, 5: b"a" * 90}
+    rows = [(i, [7, 100 + i], bytearray(s)) for i, s in sketches.items()]
+    classes = spark.createDataFrame(rows, "doc long, prefixes array<long>, sketch binary")
+    links = {tuple(sorted(r)) for r in near_duplicates.candidate_links(classes, 0.7).select("doc", "leader").collect()}
+    assert links == {(1, 5), (2, 3)}
+
+
 def test_a_chain_of_links_is_one_class(spark):
     words = _prose(random.Random(4), 200).split()
     # Each text is linked with the one before and after it only, and ids fall towards both ends.
