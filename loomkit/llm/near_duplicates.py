@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from loomkit.llm import flat
 from loomkit.llm.components import connected
-from loomkit.llm.rows import passes, written
+from loomkit.llm.rows import BATCH_ROWS, passes, written
 
 TREES, LONGEST_PREFIX = 32, 8
+#: Texts that can be numbered in the 16 bits above a shingle's hash.
+NUMBERED = 1 << 16
 #: Texts of one candidate group that are compared at once; larger groups are split in blocks.
 BLOCK = 256
 #: Texts under one prefix whose sketches are compared at once.
@@ -42,6 +44,10 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text with fewer words than a shingle has one shingle of all its words.
     """
+    if len(texts) > NUMBERED:
+        runs = [shingle_sets(texts.slice(at, NUMBERED), words) for at in range(0, len(texts), NUMBERED)]
+        sizes = np.concatenate([np.diff(firsts) for _, firsts in runs])
+        return np.concatenate([shingles for shingles, _ in runs]), np.concatenate([[0], np.cumsum(sizes)])
     data, offsets = flat.flat_bytes(texts)
     starts, ends, firsts = flat.word_spans(data, offsets)
     sums = flat.prefix_sums(flat.word_hashes(data, starts, ends))
@@ -109,11 +115,11 @@ def in_blocks(members: DataFrame, group: str, most: int) -> DataFrame:
     """Deals the members of groups to comparisons, named by ``task``, ``first`` and ``second``.
 
     ``members`` has ``doc`` and the ``size`` of its group. Groups of up to
-    ``most`` members share tasks. Larger ones are split in blocks, and every
-    two blocks meet.
+    ``most`` members share tasks, whose number follows the number of members.
+    Larger ones are split in blocks, and every two blocks meet.
     """
     parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = parts * 4
+    shared = max(parts * 4, -(-members.count() // BATCH_ROWS))
     last = F.ceil(F.col("size") / most).cast("int") - 1
     placed = members.withColumns({"last": last, "block": F.pmod(F.xxhash64("doc"), last + 1).cast("int")})
     return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last")))).withColumns(

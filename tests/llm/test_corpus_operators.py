@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,6 +159,13 @@ def test_near_copies_meet_although_both_are_unlike_the_smallest_id(spark):
     assert links == {(1, 5), (2, 3)}
 
 
+def test_more_texts_than_16_bits_can_number_have_their_own_shingles():
+    texts = [f"w{i % 1000} x{i}" for i in range((1 << 16) + 3)]
+    shingles, firsts = near_duplicates.shingle_sets(pa.array(texts), 2)
+    assert len(firsts) == len(texts) + 1 and (np.diff(firsts) == 1).all()
+    assert shingles[-3:].tolist() == near_duplicates.shingle_sets(pa.array(texts[-3:]), 2)[0].tolist()
+
+
 def test_a_chain_of_links_is_one_class(spark):
     words = _prose(random.Random(4), 200).split()
     # Each text is linked with the one before and after it only, and ids fall towards both ends.
