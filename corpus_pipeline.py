@@ -16,9 +16,15 @@ from loomkit.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leaves out documents whose text has no language: null, empty or without letters."""
+    """Leaves out documents whose text has no language: null, empty or without letters.
+
+    Without any labelled document no language can be told, and all texts with letters stay.
+    """
     send_small_batches(spark)
-    found = language_id.identify(docs, language_id.fit(docs))
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     return found.filter(found["lang_pred"] != language_id.UNDETERMINED).select(docs.columns)
 
 

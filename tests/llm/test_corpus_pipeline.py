@@ -20,3 +20,10 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, scratch):
     assert set(got) == set(range(len(texts))) - {1, 2, 5, 6}
     assert all(r["exact"] for r in got.values())
     assert got[3]["n_tokens"] < got[0]["n_tokens"]
+
+
+def test_texts_with_letters_stay_when_no_document_has_a_language(spark, scratch):
+    rows = [(1, "alder birch", None, "made up", 11), (2, None, None, None, None), (3, "?! 12", None, "made up", 5), (4, "", None, None, 0), (5, "語", None, None, 1)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, "elm fjord grove")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(scratch)).collect()} == {1, 5}
