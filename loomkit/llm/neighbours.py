@@ -3,13 +3,15 @@
 Each tree writes a vector as a string: character i names the axis, and its
 direction, that is nearest to the vector after the tree's i-th random rotation.
 Vectors with a common prefix lie in the same directions. A search starts from
-long prefixes and ascends in all trees at once, to the level where measured
-recall is high enough; at level 0 all vectors are candidates.
+the longest prefixes that suit most queries. Each query whose neighbours are not
+sure there ascends to shorter ones, in all trees at once; at level 0 all vectors
+are candidates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -72,8 +74,10 @@ def nearest_in_blocks(index: DataFrame, queries: DataFrame, keys: list[str], k:
 
 
 def _best(found: DataFrame, k: int, id_column: str = "id") -> DataFrame:
+    """The ``k`` nearest of what was found for each query, with the number of times each was found."""
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", id_column))
-    return found.distinct().withColumn("rank", rank).filter(F.col("rank") <= k)
+    counted = found.groupBy("query", id_column, "distance").agg(F.count(F.lit(1)).alias("times"))
+    return counted.withColumn("rank", rank).filter(F.col("rank") <= k)
 
 
 def _split(index: DataFrame, queries: DataFrame, rows_per_key: int) -> tuple[DataFrame, DataFrame]:
@@ -118,6 +122,40 @@ def fitting_level(index: DataFrame, queries: DataFrame, k: int, recall: float, s
     return 0
 
 
+def nearest_at(index: DataFrame, queries: DataFrame, level: int, k: int) -> DataFrame:
+    """The ``k`` nearest vectors to each query among those that share a prefix of ``level`` characters in some tree."""
+    stored, sought = _keyed(index, "id", level, 1), _keyed(queries, "query", level, SIBLINGS if level else 1)
+    fullest = stored.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+    stored, sought = _split(stored, sought, fullest)
+    return _best(nearest_in_blocks(stored, sought, ["key", "block"], k), k)
+
+
+def settled_queries(found: DataFrame, k: int, recall: float) -> DataFrame:
+    """Queries with ``k`` neighbours, of which the trees have likely missed no more than ``recall`` allows.
+
+    How many other trees find a neighbour again shows the chance that one tree
+    finds such a neighbour, and so the chance that all trees miss one.
+    """
+    others = found.filter("distance > 0").groupBy("query").agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("times") - 1) / (TREES - 1)).alias("again"))
+    return others.filter((F.col("n") >= k) & (1 - F.pow(1 - F.col("again"), F.lit(TREES)) >= recall)).select("query")
+
+
+def nearest_in_forest(index: DataFrame, queries: DataFrame, level: int, k: int, recall: float) -> DataFrame:
+    """The ``k`` nearest vectors to each query besides its own, which is found too; unsettled queries ascend from ``level``."""
+    settled = []
+    while level:
+        found = nearest_at(index, queries, level, k + 1).checkpoint()
+        sure = settled_queries(found, k, recall).checkpoint()
+        settled.append(found.join(sure, "query", "left_semi"))
+        queries = queries.join(sure, "query", "left_anti").checkpoint()
+        if queries.isEmpty():
+            break
+        level -= 1
+    else:
+        settled.append(nearest_at(index, queries, 0, k + 1))
+    return reduce(DataFrame.unionByName, settled)
+
+
 def nearest_neighbours(
     table: DataFrame, is_query, k: int = 10, vec_id: str = "vec_id", vector: str = "embedding", recall: float = 0.93, sample: int = 100
 ) -> DataFrame:
@@ -130,8 +168,9 @@ def nearest_neighbours(
     or fewer, all are returned. Rows with equal ids are taken as one vector each.
 
     Equal vectors are indexed once, with their smallest ids, so a vector that
-    a third of all rows share costs one comparison. The forest's level is the
-    deepest that reaches ``recall`` on ``sample`` queries.
+    a third of all rows share costs one comparison. The search starts at the
+    deepest level that reaches ``recall`` on ``sample`` queries; queries that
+    need more candidates ascend from there, each as far as it must.
     """
     rows = usable_vectors(table, vec_id, vector)
     lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
@@ -143,10 +182,7 @@ def nearest_neighbours(
     queries = rows.filter(is_query(F.col("id"))).select(F.col("id").alias("query"), "vector")
 
     level = fitting_level(index, queries, k, recall, sample)
-    stored, sought = _keyed(index, "id", level, 1), _keyed(queries, "query", level, SIBLINGS if level else 1)
-    fullest = stored.groupBy("key").count().agg(F.max("count")).first()[0] or 0
-    stored, sought = _split(stored, sought, fullest)
-    classes = _best(nearest_in_blocks(stored, sought, ["key", "block"], k + 1), k + 1).drop("rank")
+    classes = nearest_in_forest(index, queries, level, k, recall)
     members = classes.join(same.select("id", "members"), "id").select("query", "distance", F.explode("members").alias("member"))
     return _best(members.filter("member <> query"), k, "member").select(
         F.col("query").alias("query_id"), "rank", F.col("member").alias("vec_id"), F.col("distance").alias("score")

@@ -225,6 +225,20 @@ def test_neighbours_reach_the_promised_recall(spark):
     assert neighbours.nearest_neighbours(table.limit(0), lambda i: i == 7).collect() == []
 
 
+def test_vectors_far_from_tight_clusters_find_their_neighbours_too(spark):
+    rng = np.random.default_rng(9)
+    centres = rng.standard_normal((20, 16)) * 5
+    vectors = np.concatenate([centres[np.arange(3800) % 20] + rng.standard_normal((3800, 16)) * 0.05, rng.standard_normal((200, 16)) * 5])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found: dict[int, set] = {}
+    for r in neighbours.nearest_neighbours(table, lambda i: (i % 10 == 0)).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    lone = range(3800, 4000, 10)
+    true = {q: np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:11].tolist() for q in lone}
+    assert all(len(found[q]) == 10 for q in range(0, 4000, 10))
+    assert sum(len(found[q] & set(true[q])) for q in lone) >= 0.9 * 10 * len(lone)
+
+
 def test_token_files_give_back_every_document(spark, docs, texts, empty):
     tokenizer = token_files.Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
