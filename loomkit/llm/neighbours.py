@@ -104,11 +104,13 @@ def _keyed(rows: DataFrame, id_column: str, level: int, nearest: int) -> DataFra
 def fitting_level(index: DataFrame, queries: DataFrame, k: int, recall: float, sample: int) -> int:
     """The longest prefix that finds enough of the true neighbours of some sample queries.
 
-    ``sample`` queries are compared with every vector, in blocks.
+    ``sample`` queries are compared with every vector, in blocks. A query's own
+    vector is always found, so it does not count.
     """
     some = queries.orderBy(F.xxhash64("query")).limit(sample)
     dealt, sought = _split(index, some, index.count())
-    true = _best(nearest_in_blocks(dealt, sought, ["block"], k), k).join(index, "id").select("query", F.col("vector").alias("near"))
+    others = nearest_in_blocks(dealt, sought, ["block"], k + 1).filter("distance > 0")
+    true = _best(others, k).join(index, "id").select("query", F.col("vector").alias("near"))
     pairs = true.join(some, "query").select("vector", "near").toArrow()
     if not pairs.num_rows:
         return 0

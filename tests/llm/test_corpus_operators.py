@@ -225,6 +225,13 @@ def test_neighbours_reach_the_promised_recall(spark):
     assert neighbours.nearest_neighbours(table.limit(0), lambda i: i == 7).collect() == []
 
 
+def test_a_query_does_not_count_as_its_own_neighbour(spark):
+    vectors = np.random.default_rng(2).standard_normal((1000, 32))
+    index = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    queries = index.withColumnRenamed("id", "query")
+    assert neighbours.fitting_level(index, queries, 1, 0.93, 100) < neighbours.LEVELS
+
+
 def test_vectors_far_from_tight_clusters_find_their_neighbours_too(spark):
     rng = np.random.default_rng(9)
     centres = rng.standard_normal((20, 16)) * 5
