@@ -1,8 +1,8 @@
 """Similarity join of texts by the Jaccard index of their word shingles.
 
-Candidates come from a MinHash forest: each tree holds the texts' signatures as
-strings of minima in sorted order, and texts with a common prefix meet. Prefixes
-are shortened until a pair at the threshold meets in some tree almost surely.
+Candidates come from MinHash bands: each tree has a hash of a few minima of every
+text, the text's prefix, and texts with an equal one meet. All prefixes have one
+length, the longest with which a pair at the threshold meets in some tree almost surely.
 All reported links are verified on the texts themselves.
 """
 
