@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm import bpe, decontaminate, language_id, near_duplicates, neighbours, sharding, suffix_dedup, token_files, token_lengths, window_dedup
+from loomkit.llm import bpe, decontaminate, filter_audit, language_id, near_duplicates, neighbours, sharding, suffix_dedup, token_files, token_lengths, window_dedup, word_runs
 from loomkit.llm.rows import send_small_batches
 from loomkit.sources.tables import read_table
 
@@ -98,3 +98,28 @@ def removed_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without its repeated 400-byte strings, as a digest."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return suffix_dedup.remove_repeated_strings(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_run_table(docs: DataFrame) -> DataFrame:
+    """Every document's runs of repeating words: their number, the longest one, and digests of all and of the text without repetitions."""
+    found = word_runs.word_runs(docs)
+    # By length, then the earlier start, then the shorter period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), F.array_join(lines, "").alias("lines"), "collapsed_text")
+    return rows.select(
+        "doc_id",
+        "n_runs",
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.col("lines").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed_text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents, in every order of the filters."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return filter_audit.order_audit(filter_audit.text_failures(docs, labels), filter_audit.TEXT_FILTERS, ("good", "toxic"))
