@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm import bpe, decontaminate, filter_audit, language_id, near_duplicates, neighbours, sharding, suffix_dedup, token_files, token_lengths, window_dedup, word_runs
+from loomkit.llm import bpe, decontaminate, filter_audit, language_id, near_copies, near_duplicates, neighbours, sharding, suffix_dedup, token_files, token_lengths, window_dedup, word_runs
 from loomkit.llm.rows import send_small_batches
 from loomkit.sources.tables import read_table
 
@@ -123,3 +123,9 @@ def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five filters remove from each language's documents, in every order of the filters."""
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     return filter_audit.order_audit(filter_audit.text_failures(docs, labels), filter_audit.TEXT_FILTERS, ("good", "toxic"))
+
+
+def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies by two-word shingles, and whether it is the one to keep."""
+    send_small_batches(spark)
+    return near_copies.near_copies(read_table(spark, tables_dir, "documents"))
