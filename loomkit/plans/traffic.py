@@ -357,3 +357,21 @@ def traffic_anomaly_phones(
         (F.col("base_active") >= F.lit(min_active_hours)) | (F.col("base_active") == 0)
     )
     return scored.withColumn("is_anomaly", F.coalesce(flagged, F.lit(False))).drop("base_active")
+
+
+def traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic by domain, status and day, with all subtotals and the grand total.
+
+    ``level`` names the columns that a row is for, joined by commas; the others
+    are null. Lines are added up once, and all subtotals come from those sums.
+    """
+    keys = ["domain", "status", "day"]
+    valid = T.valid_traffic(traffic_log(spark, tables_dir)).withColumn("day", utc_day(F.col("event_time")))
+    flows = [F.sum(F.col(c).cast("decimal(20,0)")).alias(c) for c in ("up_flow", "down_flow")]
+    finest = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_lines"), *flows)
+    cube = finest.cube(*keys).agg(
+        F.concat_ws(",", *[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys]).alias("level"),
+        F.sum("n_lines").alias("n_lines"),
+        *[F.sum(c).cast("decimal(38,0)").alias(c) for c in ("up_flow", "down_flow")],
+    )
+    return cube.select("level", *keys, "n_lines", "up_flow", "down_flow")

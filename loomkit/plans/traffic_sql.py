@@ -182,3 +182,13 @@ BUCKET_FILE_LAYOUT_SQL = (
     + PREFIX_TOTALS_SQL
     + ")"
 )
+
+TRAFFIC_CUBE_SQL = PARSED_CTE + """
+, dated AS (SELECT domain, status, CAST(timezone('UTC', event_time) AS DATE) AS day, up_flow, down_flow FROM valid)
+SELECT concat_ws(',', CASE WHEN grouping(domain) = 0 THEN 'domain' END, CASE WHEN grouping(status) = 0 THEN 'status' END,
+                 CASE WHEN grouping(day) = 0 THEN 'day' END) AS level,
+       domain, status, day, count(*) AS n_lines,
+       CAST(sum(up_flow) AS DECIMAL(38, 0)) AS up_flow, CAST(sum(down_flow) AS DECIMAL(38, 0)) AS down_flow
+FROM dated GROUP BY CUBE (domain, status, day)
+HAVING count(*) > 0
+"""
