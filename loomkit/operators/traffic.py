@@ -32,6 +32,13 @@ def line_fields(line: Column) -> Column:
     return F.when(kept == "", F.array().cast("array<string>")).otherwise(F.split(kept, "\t", -1))
 
 
+def is_valid_line(line: Column) -> Column:
+    """Whether a line can be parsed, for jobs that need no field of it; false for a null line."""
+    fields = line_fields(line)
+    measures = [strict_long(F.try_element_at(fields, F.lit(i))) for i in (-3, -2)]
+    return F.coalesce((F.size(fields) >= 3) & measures[0].isNotNull() & measures[1].isNotNull(), F.lit(False))
+
+
 def with_traffic_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds phone, up_flow, down_flow, ip, domain, status and reason.
 

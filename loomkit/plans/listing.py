@@ -206,3 +206,24 @@ def small_file_merge_plan(
     return small.withColumn("inside", F.sum("length").over(inside)).join(parts, part).select(
         "path", *group, "length", F.floor(start / F.lit(target - limit)).cast("bigint").alias("merged_file")
     )
+
+
+def old_runs_cleanup_plan(spark: SparkSession, tables_dir: str, keep: int = 1) -> DataFrame:
+    """path, dataset, n_files and freed_bytes of run folders that ``keep`` newer complete runs have replaced.
+
+    A run is a folder named ``run-…``, complete once it holds ``_SUCCESS``. A
+    file counts for every run above it, so each file is added up once per run, not per folder.
+    """
+    listing = fs_listing(spark, tables_dir)
+    is_run = lambda path: base_name(path).startswith("run-")
+    runs = listing.filter(F.col("is_dir") & is_run("path")).select("path", parent_folder("path").alias("dataset"), "modified")
+    files = listing.filter(_is_file())
+    done = files.filter(base_name("path") == "_SUCCESS").select(parent_folder("path").alias("path"))
+    newest_first = Window.partitionBy("dataset").orderBy(F.col("modified").desc(), F.col("path").desc())
+    replaced = runs.join(done, "path", "left_semi").withColumn("age", F.row_number().over(newest_first)).filter(F.col("age") > keep)
+    direct = files.groupBy(parent_folder("path").alias("leaf")).agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum(F.col("length").cast("decimal(20,0)") * F.col("replication")).alias("freed_bytes")
+    )
+    above = direct.select(F.explode(F.filter(ancestor_folders("leaf"), is_run)).alias("path"), "n_files", "freed_bytes")
+    held = above.groupBy("path").agg(F.sum("n_files").alias("n_files"), F.sum("freed_bytes").alias("freed_bytes"))
+    return replaced.join(held, "path").select("path", "dataset", "n_files", F.col("freed_bytes").cast("decimal(38,0)").alias("freed_bytes"))

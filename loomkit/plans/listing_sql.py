@@ -93,3 +93,15 @@ SELECT name,
 FROM below
 GROUP BY name
 """
+
+OLD_RUNS_CLEANUP_PLAN_SQL = """
+WITH runs AS (
+    SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS dataset, modified FROM fs_listing
+    WHERE is_dir AND regexp_matches(path, '/run-[^/]*$') AND path || '/_SUCCESS' IN (SELECT path FROM fs_listing WHERE NOT is_dir)
+), aged AS (
+    SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY modified DESC, path DESC) AS age FROM runs
+)
+SELECT r.path, r.dataset, count(*) AS n_files, CAST(sum(CAST(f.length AS HUGEINT) * f.replication) AS DECIMAL(38, 0)) AS freed_bytes
+FROM aged r JOIN fs_listing f ON NOT f.is_dir AND starts_with(f.path, r.path || '/')
+WHERE r.age > 1 GROUP BY r.path, r.dataset
+"""

@@ -28,3 +28,11 @@ first_days AS (SELECT phone, min(day) AS first_day FROM active GROUP BY phone)
 SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS n_phones
 FROM active JOIN first_days USING (phone) GROUP BY first_day, day
 """
+
+SILENT_PHONES_SQL = PARSED_CTE + """
+, seen AS (
+    SELECT phone, ingest_time AS last_seen, lead(ingest_time) OVER (PARTITION BY phone ORDER BY ingest_time) AS next_seen FROM valid
+)
+SELECT DISTINCT phone, last_seen FROM seen
+WHERE coalesce(next_seen, (SELECT max(ingest_time) FROM traffic_log)) - last_seen > INTERVAL 7 DAY
+"""

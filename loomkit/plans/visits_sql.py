@@ -41,3 +41,10 @@ placed AS (
 )
 SELECT site, CAST(sum(n_lines) AS BIGINT) AS n_lines, CAST(sum(flow) AS DECIMAL(38, 0)) AS sum_flow FROM placed GROUP BY site
 """
+
+VISIT_GATEWAY_MATCH_SQL = HOSTS_CTE + """
+, late AS (SELECT DISTINCT log_id FROM traffic_log WHERE ingest_time NOT BETWEEN event_time AND event_time + INTERVAL 4 DAY)
+SELECT v.visit_id, l.log_id
+FROM visits v JOIN lines l ON v.host = l.host AND l.event_time BETWEEN v.visited_at AND v.visited_at + INTERVAL 1 MINUTE
+WHERE l.log_id NOT IN (SELECT log_id FROM late)
+"""
