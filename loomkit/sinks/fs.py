@@ -21,6 +21,11 @@ def _fs(spark: SparkSession, path: str):
     return _path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, as Spark's readers name it."""
+    return _fs(spark, path).makeQualified(_path(spark, path)).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     fs = _fs(spark, folder)

@@ -17,6 +17,7 @@ Apart from ``list_tree``, names starting with '_' or '.' are skipped, as Hadoop'
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs as pa_fs
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loomkit.functions.paths import base_name
+from loomkit.sinks.fs import qualified
 from loomkit.sinks.workspace import materialize
 
 
@@ -69,51 +71,57 @@ def read_delimited(
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """path, name, length, modified for every visible file below ``root``, recursively."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "length", F.col("modificationTime").alias("modified"))
-    )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    listing = files.select("path", "length", F.col("modificationTime").alias("modified")).unionByName(empty_files(spark, root))
     return listing.select("path", base_name("path").alias("name"), "length", "modified")
 
 
+def empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """path, length, modified of the visible empty files below ``root``, which Spark's file readers leave out."""
+    below = F.substring("path", len(root.rstrip("/")) + 1, 2**31 - 1)
+    empty = list_tree(spark, root).filter("length = 0").withColumn("below", below).filter(~F.col("below").rlike("/[_.]"))
+    return empty.select(F.concat(F.lit(qualified(spark, root).rstrip("/")), "below").alias("path"), "length", "modified")
+
+
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """path, length, modified of every file below ``root``, hidden and empty ones included.
 
     Each level of folders is listed by one job, its folders spread over tasks.
-    Folders are opened through Arrow's file systems.
+    ``root`` is a path or a URI that Arrow's file systems open. What follows it
+    in ``path`` are the names as they are stored: nothing in them is decoded.
     """
+    root = root if root.strip("/") == "" else root.rstrip("/")
 
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = pa_fs.FileSystem.from_uri(root)
+        top = top.rstrip("/")
         for batch in batches:
-            for folder in batch.column("path").to_pylist():
-                store, path = pa_fs.FileSystem.from_uri(folder)
-                prefix = folder[: len(folder) - len(path)] if folder.endswith(path) else ""
-                found = store.get_file_info(pa_fs.FileSelector(path))
+            for folder in batch.column("below").to_pylist():
+                found = store.get_file_info(pa_fs.FileSelector(top + folder if top + folder else "/"))
                 for at in range(0, len(found), 10_000):
                     part = found[at : at + 10_000]
                     columns = {
-                        "path": [prefix + f.path for f in part],
+                        "below": [f.path[len(top) :] for f in part],
                         "is_dir": [f.type == pa_fs.FileType.Directory for f in part],
                         "length": [f.size or 0 for f in part],
                         "modified": pa.array([f.mtime for f in part], pa.timestamp("us", "UTC")),
                     }
                     yield pa.RecordBatch.from_pydict(columns)
 
-    folders = spark.createDataFrame([(root.rstrip("/") or "/",)], "path string")
+    folders = spark.createDataFrame([("",)], "below string")
     files = None
     while files is None or not folders.isEmpty():
         spread = folders.repartition(spark.sparkContext.defaultParallelism)
-        level = materialize(spread.mapInArrow(children, "path string, is_dir boolean, length long, modified timestamp"))
-        found = level.filter("not is_dir").drop("is_dir")
+        level = materialize(spread.mapInArrow(children, "below string, is_dir boolean, length long, modified timestamp"))
+        found = level.filter("not is_dir").select(F.concat(F.lit(root.rstrip("/")), "below").alias("path"), "length", "modified")
         files = found if files is None else files.unionByName(found)
-        folders = level.filter("is_dir").select("path")
+        folders = level.filter("is_dir").select("below")
     return files
 
 
-def packed_splits(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    """path and content of a folder's visible files, read many to a split, and the number of splits.
+@contextmanager
+def packed_splits(spark: SparkSession) -> Iterator[None]:
+    """Lets small files share input splits while reads run inside the ``with`` block.
 
     Spark by default makes at least one split per core, however small the files
     are. Here a split is filled up to ``spark.sql.files.maxPartitionBytes``.
@@ -122,17 +130,16 @@ def packed_splits(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     before = spark.conf.get(least, None)
     spark.conf.set(least, "1")
     try:
-        files = spark.read.format("binaryFile").load(folder).select("path", "content", F.spark_partition_id().alias("split"))
-        read = materialize(files)
+        yield
     finally:
         if before is None:
             spark.conf.unset(least)
         else:
             spark.conf.set(least, before)
-    return read.select("path", "content"), read.select("split").distinct().count()
 
 
 def pack_files(spark: SparkSession, root: str) -> DataFrame:
-    """path, content, n_bytes: each visible file below ``root`` as one row."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select("path", "content", F.col("length").alias("n_bytes"))
+    """path, content, n_bytes: each visible file below ``root`` as one row, empty ones included."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path", "content", "length")
+    empty = empty_files(spark, root).select("path", F.lit(b"").alias("content"), "length")
+    return files.unionByName(empty).withColumnRenamed("length", "n_bytes")

@@ -12,7 +12,7 @@ import brute
 from conftest import ODD, SMALL
 from loomkit.plans import corpus, folders, merges, orders, traffic
 from loomkit.sinks.fs import list_names
-from loomkit.sources.files import read_delimited
+from loomkit.sources.files import list_files, list_tree, pack_files, read_delimited
 
 
 def table(tables_dir: str, name: str) -> list[dict]:
@@ -129,6 +129,32 @@ def test_folder_summary_counts_hidden_and_empty_files(spark, real_folder, scheme
     assert got == want | {("_hidden", True, 1, 8), ("deep", False, 2, 8)}
 
 
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_names_that_look_encoded_are_listed_as_they_are(spark, scratch, scheme):
+    # Made-up names: "p%20q" must not be taken for "p q", which is there too.
+    names = ["a b/x", "c#d/e?f/y", "p%20q/z", "p q/zz", "p%20q/%/deep", "+&=/ü"]
+    for name in names:
+        file = scratch / "top dir" / name if not scheme else scratch / "top" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(name)
+    root = f"{scheme}{scratch}/" + ("top" if scheme else "top dir")
+    got = {r["path"]: r["length"] for r in list_tree(spark, root + "/").collect()}
+    assert got == {f"{root}/{name}": len(name.encode()) for name in names}
+    summary = {tuple(r) for r in folders.folder_listing_summary(spark, root).collect()}
+    assert {r[0] for r in summary} == {n.split("/")[0] for n in names} and ("p%20q", False, 2, 19) in summary
+
+
+def test_packed_files_hold_each_visible_file_once(spark, real_folder):
+    packed = pack_files(spark, real_folder)
+    assert packed.columns == ["path", "content", "n_bytes"]
+    got = {r["path"].rpartition("/")[2]: (bytes(r["content"]), r["n_bytes"]) for r in packed.collect()}
+    full = b"\xef\xbb\xbfone two\r\none\xff\n"
+    assert {n: v for n, v in got.items() if n.startswith("f")} == {f"f{i}.txt": (full if i else b"", 17 if i else 0) for i in range(9)}
+    assert len(got) == 10 and (b"below", 5) in got.values()
+    listed = {(r["path"], r["name"], r["length"]) for r in list_files(spark, real_folder).collect()}
+    assert listed == {(r["path"], r["path"].rpartition("/")[2], r["n_bytes"]) for r in packed.collect()} and len(listed) == 10
+
+
 @pytest.mark.parametrize("columns", [["name"], ["id"], []])
 def test_strict_reading_fails_on_a_bad_row_whatever_is_read(spark, scratch, columns):
     (scratch / "good.tsv").write_text('1\t"a\n2\tb\n')
