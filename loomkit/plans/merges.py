@@ -7,8 +7,7 @@ the ids already merged are excluded as well.
 ``merge_*_day`` is the daily job. Replaying a whole table (``*_merge``)
 gives the same store, commit by commit, from one pass: every pending day's
 partial totals are computed in one aggregation keyed by day and written
-once, one folder per day, and each day is then committed in order from its
-own folder. The table is read twice (its days, then its rows) however many
+once, one folder per day, and each day is then committed in order as that folder. The table is read twice (its days, then its rows) however many
 days it spans.
 """
 
@@ -61,21 +60,9 @@ def on_days(ts: Column, days: list[dt.date]) -> Column:
     return (ts >= F.lit(start)) & (ts < F.lit(end)) & utc_day(ts).isin(days)
 
 
-def stage_by_day(df: DataFrame, label: str) -> DataFrame:
-    """Writes rows carrying a ``_day`` column once, one folder per day, and reads them back.
-
-    A filter on one day then reads only that day's folder. The write is
-    rebalanced by day, so adaptive execution splits a day holding most rows
-    over several tasks instead of one.
-    """
-    spark = df.sparkSession
-    out = fresh_dir(spark, label)
-    df.hint("rebalance", DAY).write.mode("errorifexists").partitionBy(DAY).parquet(out)
-    return spark.read.schema(df.schema).parquet(out)
-
-
-def of_day(staged: DataFrame, day: dt.date) -> DataFrame:
-    return staged.filter(F.col(DAY) == F.lit(day)).drop(DAY)
+def merge_days(store: TotalsStore, partials: DataFrame, days: list[dt.date], seen: DataFrame | None = None) -> None:
+    """Commits the partial totals of several days in order; rows carry their day in ``_day``."""
+    store.merge_all(partials, DAY, [day.isoformat() for day in days], seen)
 
 
 # --- traffic -------------------------------------------------------------------
@@ -102,9 +89,7 @@ def traffic_totals_merge(spark: SparkSession, tables_dir: str, store_dir: str |
     if days:
         dated = log.filter(on_days(F.col("ingest_time"), days)).withColumn(DAY, utc_day(F.col("ingest_time")))
         partials = T.traffic_totals(T.valid_traffic(dated), DAY, "phone").drop("sum_flow")
-        staged = stage_by_day(partials, "traffic-days")
-        for day in days:
-            store.merge(day.isoformat(), of_day(staged, day))
+        merge_days(store, partials, days)
     return T.with_sum_flow(_current_or_empty(store, "phone string, up_flow bigint, down_flow bigint"))
 
 
@@ -154,10 +139,7 @@ def word_count_incremental(
         tokens = lines.select("path", DAY, F.explode(split_tokens("line")).alias("word"))
         per_file = tokens.groupBy("path", DAY, "word").agg(F.count(F.lit(1)).alias("n"))
         counted = per_file.join(first, ["path", DAY])
-        partials = stage_by_day(counted.groupBy(DAY, "word").agg(F.sum("n").alias("n")), "word-days")
-        ids = stage_by_day(first, "word-paths")
-        for day in days:
-            store.merge(day.isoformat(), of_day(partials, day), seen=of_day(ids, day))
+        merge_days(store, counted.groupBy(DAY, "word").agg(F.sum("n").alias("n")), days, seen=first)
     return _current_or_empty(store, "word string, n bigint")
 
 
@@ -216,10 +198,7 @@ def order_totals_merge(spark: SparkSession, tables_dir: str, store_dir: str | No
             .filter(F.col(DAY) == F.col("_first"))
             .filter(F.col(DAY).isin(days))
         )
-        partials = stage_by_day(_order_partials(counted, DAY), "order-days")
-        ids = stage_by_day(counted.select("line_id", DAY), "order-ids")
-        for day in days:
-            store.merge(day.isoformat(), of_day(partials, day), seen=of_day(ids, day))
+        merge_days(store, _order_partials(counted, DAY), days, seen=counted.select("line_id", DAY))
     return _current_or_empty(
         store,
         "order_id string, n_lines bigint, quantity bigint, amount decimal(20,1), last_entered timestamp",
@@ -253,13 +232,11 @@ def friend_lists_merge(spark: SparkSession, tables_dir: str, store_dir: str | No
         parsed = graph.parse_lists(dated, DAY)
         listed = parsed.filter("status = 'ok'").select(DAY, "person", F.explode("friends").alias("friend"))
         first = listed.filter("person <> friend").groupBy("person", "friend").agg(F.min(DAY).alias(DAY))
-        new = stage_by_day(first.join(store.current(), ["person", "friend"], "left_anti"), "edge-days")
+        new = first.join(store.current(), ["person", "friend"], "left_anti")
         bad = parsed.filter("status = 'bad'").select(
             F.lit("friend_list_updates").alias("source"), F.col("list_id").alias("id"), "line", DAY
         )
-        bad = stage_by_day(bad.distinct(), "bad-line-days")
-        for day in days:
-            store.merge(day.isoformat(), of_day(new, day), seen=of_day(bad, day))
+        merge_days(store, new, days, seen=bad.distinct())
     return store.current()
 
 

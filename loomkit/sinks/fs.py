@@ -69,3 +69,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder with all that is in it; callers pass only folders that they have written themselves."""
+    _fs(spark, path).delete(_path(spark, path), True)

@@ -11,13 +11,18 @@ merge costs work in proportion to that day's rows, not to the whole table.
 A batch already in the log is skipped. Ids recorded by committed batches (line
 ids, file paths) can be excluded from later batches, so nothing is counted
 twice even when rows are delivered again. A snapshot also gathers the ids
-recorded so far into one folder, so reading them touches at most
-``compact_every + 1`` folders however many batches have run.
+recorded so far into one folder, and its log row names all batches up to it, so
+opening a store reads at most ``compact_every + 1`` log rows and folders however
+many batches have run.
+
+Folders that a snapshot replaces stay until the next snapshot, for readers that
+still use them. Then the store that wrote them deletes them.
 
 Layout below the store's root::
 
-    _commits/       one small JSON file per commit: seq, batch, kind, data, seen
+    _commits/       one small JSON file per commit: seq, batch, kind, data, seen, batches
     delta-<uuid>/   partial totals of one batch
+    staged-<uuid>/  partial totals or ids of several batches, a folder for each
     snap-<uuid>/    a full snapshot
     seen-<uuid>/    the ids merged by one batch, or all ids up to a snapshot
 """
@@ -59,6 +64,8 @@ class TotalsStore:
         self.combine = dict(combine)
         self.compact_every = compact_every
         self._log: list[dict] | None = None
+        self._written: set[str] = set()
+        self._replaced: set[str] = set()
 
     @property
     def _log_path(self) -> str:
@@ -67,16 +74,22 @@ class TotalsStore:
     def refresh(self) -> list[dict]:
         """Reads the commit log again, for example after another process merged."""
         names = [n for n in fs.list_names(self.spark, self._log_path) if n.endswith(".json")]
-        log = [json.loads(fs.read_text(self.spark, f"{self._log_path}/{n}")) for n in names]
-        self._log = sorted(log, key=lambda r: r["seq"])
-        return self._log
+        log: list[dict] = []
+        while names and not (log and log[0]["kind"] == "snapshot"):
+            log.insert(0, json.loads(fs.read_text(self.spark, f"{self._log_path}/{names.pop()}")))
+        self._log = log
+        return log
 
     def commits(self) -> list[dict]:
-        """The commit log, oldest first (one small row per commit)."""
+        """The commit log from the last snapshot on, oldest first (one small row per commit)."""
         return self._log if self._log is not None else self.refresh()
 
+    def batches(self) -> set[str]:
+        """The names of all batches merged so far."""
+        return {batch for r in self.commits() for batch in r["batches"]}
+
     def has_batch(self, batch: str) -> bool:
-        return any(r["batch"] == batch and r["kind"] == "delta" for r in self.commits())
+        return batch in self.batches()
 
     def _live_parts(self) -> list[str]:
         """The latest snapshot and the deltas committed after it."""
@@ -86,7 +99,7 @@ class TotalsStore:
                 parts = [r["data"]]
             else:
                 parts.append(r["data"])
-        return parts
+        return [part for part in parts if part]
 
     def current(self) -> DataFrame | None:
         """The totals as of the last commit, or None before the first one."""
@@ -121,39 +134,61 @@ class TotalsStore:
             return None
         return self.spark.read.parquet(*paths)
 
-    def _append_log(self, batch: str, kind: str, data: str, seen: str | None) -> None:
+    def _append_log(self, kind: str, data: str | None, seen: str | None, batches: list[str]) -> None:
         log = self.commits()
         seq = (log[-1]["seq"] + 1) if log else 1
-        entry = {"seq": seq, "batch": batch, "kind": kind, "data": data, "seen": seen}
+        entry = {"seq": seq, "batch": batches[-1], "kind": kind, "data": data, "seen": seen, "batches": batches}
         fs.create_text(self.spark, f"{self._log_path}/{seq:020d}.json", json.dumps(entry))
-        self._log = [*log, entry]
+        self._log = [entry] if kind == "snapshot" else [*log, entry]
+
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        path = f"{self.root}/{kind}-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
+        return path
 
     def merge(self, batch: str, partial: DataFrame, seen: DataFrame | None = None) -> bool:
         """Adds one batch's per-key partial totals; returns False if it was already merged."""
         if self.has_batch(batch):
             return False
-        data = f"{self.root}/delta-{uuid.uuid4().hex}"
-        partial.select(*self.keys, *self.combine).write.mode("errorifexists").parquet(data)
-        seen_dir = None
-        if seen is not None:
-            seen_dir = f"{self.root}/seen-{uuid.uuid4().hex}"
-            seen.write.mode("errorifexists").parquet(seen_dir)
-        self._append_log(batch, "delta", data, seen_dir)
-        if len(self._live_parts()) > self.compact_every:
-            self.compact()
+        data = self._write(partial.select(*self.keys, *self.combine), "delta")
+        self._commit(batch, data, None if seen is None else self._write(seen, "seen"))
         return True
 
+    def _commit(self, batch: str, data: str | None, seen: str | None) -> None:
+        self._append_log("delta", data, seen, [batch])
+        if len(self.commits()) > self.compact_every:
+            self.compact()
+
+    def merge_all(self, partials: DataFrame, by: str, batches: Sequence[str], seen: DataFrame | None = None) -> None:
+        """Adds several batches in order, each from the rows whose ``by`` column names it.
+
+        All rows are written by one job, a folder for each batch, and each batch
+        is then committed from its folder as it is. The write is rebalanced, so
+        that a batch holding most rows is split over several tasks.
+        """
+        new = [batch for batch in batches if not self.has_batch(batch)]
+        folders = []
+        for rows in (partials.select(by, *self.keys, *self.combine), seen):
+            path = f"{self.root}/staged-{uuid.uuid4().hex}"
+            if rows is not None:
+                rows.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
+            written = set(fs.list_names(self.spark, path))
+            folders.append({batch: f"{path}/{by}={batch}" for batch in new if f"{by}={batch}" in written})
+            self._written.update(folders[-1].values())
+        for batch in new:
+            self._commit(batch, folders[0].get(batch), folders[1].get(batch))
+
     def compact(self) -> None:
         """Writes the current totals as one snapshot that later reads start from."""
         current = self.current()
         if current is None:
             return
-        data = f"{self.root}/snap-{uuid.uuid4().hex}"
-        current.write.mode("errorifexists").parquet(data)
-        seen_dir = None
-        if len(self._live_seen()) > 1:
-            seen_dir = f"{self.root}/seen-{uuid.uuid4().hex}"
-            self.seen_ids().write.mode("errorifexists").parquet(seen_dir)
-        elif self._live_seen():
-            seen_dir = self._live_seen()[0]
-        self._append_log(self.commits()[-1]["batch"], "snapshot", data, seen_dir)
+        parts, ids = self._live_parts(), self._live_seen()
+        data = self._write(current, "snap")
+        seen = self._write(self.seen_ids(), "seen") if len(ids) > 1 else next(iter(ids), None)
+        self._append_log("snapshot", data, seen, sorted(self.batches()))
+        for path in self._replaced:
+            fs.delete_folder(self.spark, path)
+        self._written -= self._replaced
+        self._replaced = ({*parts, *ids} - {seen}) & self._written

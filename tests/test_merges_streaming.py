@@ -13,6 +13,7 @@ from loomkit.plans import corpus as C
 from loomkit.plans import merges as M
 from loomkit.plans import traffic as TR
 from loomkit.plans import urls as U
+from loomkit.sinks import fs
 from loomkit.sinks.store import TotalsStore
 from loomkit.sources import corpus
 from loomkit.sources.tables import read_table
@@ -51,6 +52,37 @@ def test_seen_ids_are_gathered_by_snapshots(spark, scratch):
     assert rows(reopened.current()) == [("a", 14)]
 
 
+def test_opening_a_store_reads_the_log_from_the_last_snapshot(spark, scratch, monkeypatch):
+    root = str(scratch / "s")
+    store = TotalsStore(spark, root, ["k"], {"n": "sum"}, compact_every=3)
+    one = spark.createDataFrame([("a", 1)], "k string, n long")
+    for i in range(17):
+        assert store.merge(f"b{i:03d}", one, seen=spark.createDataFrame([(i,)], "id long"))
+    read = []
+    whole = fs.read_text
+    monkeypatch.setattr(fs, "read_text", lambda spark, path: read.append(path) or whole(spark, path))
+    reopened = TotalsStore(spark, root, ["k"], {"n": "sum"})
+    assert rows(reopened.current()) == [("a", 17)] and len(read) <= 4
+    assert reopened.batches() == {f"b{i:03d}" for i in range(17)} and not reopened.merge("b000", one)
+    assert sorted(rows(reopened.seen_ids())) == [(i,) for i in range(17)]
+
+
+def test_replaced_folders_go_after_another_snapshot(spark, scratch):
+    root = scratch / "s"
+    store = TotalsStore(spark, str(root), ["k"], {"n": "sum"}, compact_every=3)
+    root.mkdir()
+    (root / "delta-of-another-program").mkdir()
+    one = spark.createDataFrame([("a", 1)], "k string, n long")
+    earlier = None
+    for i in range(30):
+        store.merge(f"b{i:03d}", one)
+        if earlier is not None:
+            assert rows(earlier) == [("a", i)]  # still readable after the next merge, snapshot or not
+        earlier = store.current()
+    assert len([n for n in root.iterdir() if n.name != "_commits"]) <= 10
+    assert (root / "delta-of-another-program").exists()
+
+
 def test_uncommitted_delta_is_invisible(spark, scratch):
     root = str(scratch / "s")
     store = TotalsStore(spark, root, ["k"], {"n": "sum"})
