@@ -9,8 +9,9 @@ is their common prefix, so groups that are still together after ``length``
 bytes are the repeated strings.
 
 A symbol here is a run of a quarter of ``length`` bytes, so four rounds decide.
-A first pass leaves out text that cannot repeat and sends the rest to buckets in
-which all copies of a string meet.
+A first pass cuts texts into stretches around anchors, under which all copies of a
+string meet. A stretch that stands in several places as a whole is decided by its
+hash. Text is sent only for the different stretches of one anchor, once for each.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from loomkit.llm.rows import packed, passes, unpacked, written
 ROUNDS = 4
 #: Bytes of text whose transform is built at once, before shards merge.
 SHARD_BYTES = 500_000
-#: Buckets for each shuffle partition.
-BUCKETS = 8
+#: Bytes of text that meet in one task.
+BUCKET_BYTES = 1_000_000
 
 
 def _stable_order(keys: np.ndarray) -> np.ndarray:
@@ -130,7 +131,8 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
     """Cuts each text's starts of long strings into runs that share an anchor.
 
     The anchor of a string is the least hash of its runs of length / 4 bytes,
-    so copies of a string have equal anchors wherever they stand.
+    so copies of a string have equal anchors wherever they stand. ``stretch`` is
+    the hash of all text that a run's strings cover.
     """
     size = length // ROUNDS
 
@@ -140,93 +142,74 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
             at, text = flat.whole_grams(offsets, length)
             if not len(at):
                 continue
-            grams = flat.gram_hashes(flat.prefix_sums(flat.BYTE_VALUES[data]), size)
+            sums = flat.prefix_sums(flat.BYTE_VALUES[data])
+            grams = flat.gram_hashes(sums, size)
             placed = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
             least = flat.sliding_min(placed, length - size + 1)[at]
             heads = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (text[1:] != text[:-1])]))
             own = text[heads]
-            start = at[heads] - offsets[own]
+            start = at[heads]
+            stop = start + np.diff(heads, append=len(at))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc").take(pa.array(own)),
                     pa.array(grams[least[heads] & np.uint64(0xFFFFFFFF)].view(np.int64)),
-                    pa.array(start),
-                    pa.array(start + np.diff(heads, append=len(at))),
+                    pa.array(flat.span_hashes(sums, start, stop - 1 + length).view(np.int64)),
+                    pa.array(start - offsets[own]),
+                    pa.array(stop - offsets[own]),
                 ],
-                ["doc", "anchor", "start", "stop"],
+                ["doc", "anchor", "stretch", "start", "stop"],
             )
 
-    return docs.mapInArrow(find, "doc long, anchor long, start long, stop long")
-
-
-_STRETCH = "bucket int, doc long, start long, stop long, bytes binary"
+    return docs.mapInArrow(find, "doc long, anchor long, stretch long, start long, stop long")
 
 
 def _stretches(docs: DataFrame, length: int) -> DataFrame:
-    """The text around each run of starts, sent to the bucket of its anchor.
-
-    ``docs`` has ``runs`` beside ``doc`` and ``text``. Of stretches that are
-    equal within one pass over texts, one is sent, without its place; all their
-    places are repeated from end to end and are sent without text.
-    """
+    """The text that each run's strings cover. ``docs`` has ``runs`` beside ``doc`` and ``text``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("bucket", pa.int32()), ("doc", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("bytes", pa.binary())])
         for batch in passes(batches):
             data, offsets = flat.flat_bytes(batch.column("text"))
             runs = batch.column("runs")
             text = np.repeat(np.arange(len(runs)), pc.list_value_length(runs).to_numpy(zero_copy_only=False))
-            start, stop, bucket = (runs.flatten().field(i).to_numpy() for i in range(3))
-            doc = batch.column("doc").to_numpy()[text]
-            a, b = offsets[text] + start, offsets[text] + stop - 1 + length
-            hashes = flat.span_hashes(flat.prefix_sums(flat.BYTE_VALUES[data]), a, b)
-            _, first, which, copies = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-            alone = copies[which] == 1
-            sent = np.zeros(len(which), bool)
-            sent[first] = True
-            everywhere = np.flatnonzero(~alone)
-            source = np.concatenate([np.flatnonzero(sent), everywhere])
-            with_text = np.arange(len(source)) < len(first)
-            known = with_text & ~alone[source]
-            content = [data[a[i] : b[i]].tobytes() if t else None for i, t in zip(source, with_text)]
+            bucket, start, stop, known = (runs.flatten().field(i) for i in range(4))
+            a, b = offsets[text] + start.to_numpy(), offsets[text] + stop.to_numpy() - 1 + length
+            content = pa.array([data[i:j].tobytes() for i, j in zip(a, b)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(bucket[source], pa.int32()),
-                    pa.array(doc[source], mask=known),
-                    pa.array(start[source]),
-                    pa.array(stop[source]),
-                    pa.array(content, pa.binary()),
-                ],
-                schema=schema,
+                [bucket, batch.column("doc").take(pa.array(text)), start, known, content], ["bucket", "doc", "start", "known", "bytes"]
             )
 
-    return docs.mapInArrow(cut, _STRETCH)
+    return docs.mapInArrow(cut, "bucket long, doc long, start long, known boolean, bytes binary")
 
 
 def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     """``doc``, ``start`` and ``stop``: runs of byte positions at which repeated strings start."""
 
     def search(stretches: pa.Table) -> pa.Table:
-        done = stretches.filter(pc.is_null(stretches["bytes"])).select(["doc", "start", "stop"])
-        open_ones = stretches.filter(pc.is_valid(stretches["bytes"]))
-        if not open_ones.num_rows:
-            return done
-        texts = open_ones["bytes"].to_pylist()
+        texts = stretches["bytes"].to_pylist()
         found = repeated_starts(texts, length)
         firsts = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
         edges = np.diff(np.concatenate([[0], found.astype(np.int8), [0]]))
         a, b = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
         text = np.searchsorted(firsts, a, side="right") - 1
-        shift = open_ones["start"].to_numpy()[text] - firsts[text]
-        rows = pa.table({"doc": open_ones["doc"].combine_chunks().take(pa.array(text)), "start": a + shift, "stop": b + shift})
-        return pa.concat_tables([done, rows.filter(pc.is_valid(rows["doc"]))])
+        shift = stretches["start"].to_numpy()[text] - firsts[text]
+        rows = pa.table({"doc": stretches["doc"].combine_chunks().take(pa.array(text)), "start": a + shift, "stop": b + shift})
+        return rows.filter(pa.array(~stretches["known"].to_numpy()[text]))
 
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * BUCKETS
     anchors = written(_anchors(docs, length))
     twice = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    bucket = F.pmod("anchor", F.lit(parts)).cast("int").alias("bucket")
-    runs = anchors.join(twice, "anchor").groupBy("doc").agg(F.collect_list(F.struct("start", "stop", bucket)).alias("runs"))
-    return _stretches(docs.join(runs, "doc"), length).groupBy("bucket").applyInArrow(search, "doc long, start long, stop long")
+    met = written(anchors.join(twice, "anchor", "left_semi"))
+    run = F.struct("doc", "start", "stop")
+    kinds = met.groupBy("stretch").agg(F.min("anchor").alias("anchor"), (F.count(F.lit(1)) > 1).alias("known"), F.min(run).alias("run"))
+    kinds = written(kinds.select("stretch", "anchor", "known", "run.*"))
+    whole = met.join(kinds.filter("known").select("stretch"), "stretch", "left_semi").select("doc", "start", "stop")
+
+    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("stop") - F.col("start") + length).alias("size")).filter("n > 1")
+    buckets = 1 + (several.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
+    sent = kinds.join(several.select("anchor"), "anchor").withColumn("bucket", F.pmod("anchor", F.lit(buckets)))
+    runs = sent.groupBy("doc").agg(F.collect_list(F.struct("bucket", "start", "stop", "known")).alias("runs"))
+    parted = _stretches(docs.join(runs, "doc"), length).groupBy("bucket").applyInArrow(search, "doc long, start long, stop long")
+    return whole.unionByName(parted)
 
 
 def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 400, whole_characters: bool = False) -> DataFrame:
