@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loomkit.sinks.workspace import fresh_dir
 
 #: Text bytes that one numpy pass handles; a longer text is a pass of its own.
-PASS_BYTES = 1_000_000
+PASS_BYTES = 300_000
 #: Rows of whole texts that go to Python at once.
 BATCH_ROWS = 1000
 
