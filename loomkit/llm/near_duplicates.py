@@ -98,7 +98,7 @@ def signatures(docs: DataFrame, words: int, length: int) -> DataFrame:
                     batch.column("doc").take(pa.array(filled)),
                     pa.array(same.view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(0, keys.size + 1, TREES, dtype=np.int32), keys.view(np.int64).ravel()),
-                    pa.array([x.tobytes() for x in (least >> np.uint32(24)).astype(np.uint8)], pa.binary()),
+                    pa.array([x.tobytes() for x in least.astype(np.uint8)], pa.binary()),
                 ],
                 ["doc", "same", "prefixes", "sketch"],
             )
