@@ -27,3 +27,31 @@ def test_texts_with_letters_stay_when_no_document_has_a_language(spark, scratch)
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, "elm fjord grove")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(scratch)).collect()} == {1, 5}
+
+
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def test_an_empty_table_gives_no_rows(spark, scratch):
+    spark.createDataFrame([], DOCUMENTS).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, "elm fjord grove")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(scratch)).collect() == []
+
+
+def test_stages_keep_columns_that_have_the_names_of_results(spark, scratch):
+    rng = random.Random(3)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    passage = prose(100)
+    texts = [prose(60_000), prose(20) + " " + passage, passage + " " + prose(30), prose(40)]
+    extra = "score string, lang_pred int, kept string, n_bytes int, n_removed int, n_spans int, row string, class_id int, contaminated string"
+    values = ("s", 1, "k", 2, 3, 4, "r", 5, "c")
+    docs = spark.createDataFrame([(i, t, "en", "made up", len(t), *values) for i, t in enumerate(texts)], f"{DOCUMENTS}, {extra}")
+    spark.createDataFrame([(1, prose(20))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(scratch))
+        rows = sorted(docs.collect())
+        assert docs.columns == [c.split()[0] for c in f"{DOCUMENTS}, {extra}".split(", ")]
+        assert [tuple(r)[5:] for r in rows] == [values] * len(texts)
+        docs = docs.checkpoint()
+    assert [r["n_chars"] for r in rows] == [len(r["text"]) for r in rows]
+    assert rows[0]["text"] == texts[0] and len(rows[1]["text"]) < 130
