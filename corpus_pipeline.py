@@ -7,7 +7,7 @@ written to the shared folder and read again, so a stage can be repeated alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.llm import bpe, decontaminate, language_id, near_duplicates, suffix_dedup
@@ -15,6 +15,12 @@ from loomkit.llm.rows import send_small_batches, written
 from loomkit.sources.tables import read_table
 
 
+def set_aside(docs: DataFrame, *results: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with other names for columns that an operator would replace, and the columns that restore them."""
+    names = {c: f"own {c}" for c in docs.columns if c in results}
+    return docs.withColumnsRenamed(names), [F.col(f"`{names.get(c, c)}`").alias(c) for c in docs.columns]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leaves out documents whose text has no language: null, empty or without letters.
 
@@ -24,8 +30,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = language_id.fit(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model)
-    return found.filter(found["lang_pred"] != language_id.UNDETERMINED).select(docs.columns)
+    named, own = set_aside(docs, "lang_pred", "score")
+    found = language_id.identify(named, model)
+    return found.filter(found["lang_pred"] != language_id.UNDETERMINED).select(own)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,9 +48,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Every document stays, with the text that is left.
     """
     send_small_batches(spark)
-    cut = suffix_dedup.remove_repeated_strings(docs, whole_characters=True)
+    named, own = set_aside(docs, "kept", "n_bytes", "n_removed", "n_spans")
+    cut = suffix_dedup.remove_repeated_strings(named, whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
-    return cut.withColumns({"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+    return cut.withColumns({"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)}).select(own)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
