@@ -7,8 +7,8 @@ are skipped; lines without ':' or without a person are set aside.
 Pair analytics (mutual pairs, common friends, suggestions, triangles) are
 self-joins on the edge table. The output of common friends is, by definition,
 every pair that shares a friend, so its size is the sum over friends of
-(listers choose 2); adaptive execution splits the join partition of a friend
-listed by very many persons.
+(listers choose 2); the listers of a very popular friend are split into blocks
+that meet in tasks of their own.
 
 Iterative algorithms (components, PageRank, hop distance) run one DataFrame
 job per round and write the round's state to the checkpoint folder, so the

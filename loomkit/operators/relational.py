@@ -4,8 +4,7 @@
 ``map_side=True`` the dimension is shipped whole to every task (a broadcast
 hash join), so the facts are never shuffled, which also makes a hot key
 harmless. Broadcasting is only done after measuring the dimension: above the
-limit the join falls back to a shuffle join, where adaptive execution splits
-skewed partitions.
+limit the join raises an error, and the plain join has to be used.
 
 ``top_per_group`` keeps the best k rows of each group. The ranking filter is
 planned as a window group limit: each task keeps its own best k per group

@@ -127,7 +127,8 @@ def traffic_log_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     an event time are in a folder of their own. A large day is written by several tasks.
     """
     out_dir = new_dir(spark, out_dir, "traffic-table")
-    log = traffic_log(spark, tables_dir).select("log_id", "source_file", "event_time", "line").dropDuplicates(["log_id"])
+    # Both tables are written from the same rows, so repeated ones are dropped once.
+    log = materialize(traffic_log(spark, tables_dir).select("log_id", "source_file", "event_time", "line").dropDuplicates(["log_id"]))
     write_quarantine(log, f"{out_dir}/quarantine")
     typed = T.valid_traffic(log).select(
         "log_id", "event_time", utc_day(F.col("event_time")).alias("day"),
