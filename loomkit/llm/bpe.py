@@ -16,16 +16,33 @@ from loomkit.llm.tokens import rank_encoding
 #: Characters up to which a part is encoded in one go.
 LEAF = 16_384
 
-#: Places where a piece of the split pattern starts whatever stands around: a
-#: space between a letter or digit and a letter. No piece but white space runs
-#: on over a space, and one that starts with a space before a letter takes it.
-SURE_START = regex.compile(r"(?<=[\p{L}\p{N}]) (?=\p{L})")
+#: Letters of scripts in wide use, and common signs. Every version of Unicode
+#: agrees on their kinds, which holds for few others.
+_LETTER = r"A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-ώА-яء-غ\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FA5\uAC00-\uD7A3"
+_SIGN = r"!-/:-@\[-`{-~\u3001\u3002\uFF01\uFF0C\uFF0E\uFF1A\uFF1B\uFF1F"
 
-Part = tuple[str, np.ndarray]
+#: Places where a piece of the split pattern starts whatever stands around:
+#: white space after another character, and a sign after a letter. No piece runs
+#: on over either.
+SURE_START = rf"(?<=\S)\s|(?<=[{_LETTER}])[{_SIGN}]"
+_FIRST_START = regex.compile(SURE_START)
+_LAST_START = regex.compile(SURE_START, regex.REVERSE)
+
+#: White space that the library's pattern cannot take at once, as it runs out of
+#: stack. All of it is one piece, but for the last character before a word.
+_LONG_SPACE = regex.compile(r"\s{10000,}(?!\S)")
+
+#: A text and its ids, or None while no sure start is known inside it.
+Part = tuple[str, np.ndarray | None]
 
 
 def _ids(text: str, path: str) -> np.ndarray:
-    return np.array(rank_encoding(path).encode_ordinary(text), np.uint32)
+    encoding, at, ids = rank_encoding(path), 0, []
+    for space in _LONG_SPACE.finditer(text):
+        ids += encoding.encode_ordinary(text[at : space.start()])
+        ids += encoding._encode_single_piece(space.group())
+        at = space.end()
+    return np.array(ids + encoding.encode_ordinary(text[at:]), np.uint32)
 
 
 def _tail(ids: np.ndarray, n_bytes: int, path: str) -> int:
@@ -48,25 +65,22 @@ def _head(ids: np.ndarray, n_bytes: int, path: str) -> int:
 def join_parts(left: Part, right: Part, path: str) -> Part:
     """The encoding of two neighbouring parts as one text.
 
-    A window around their border grows until both its ends are sure piece
-    starts. Pieces outside it are the same in the parts and in the whole, so
-    their ids stay; only the window is encoded again.
+    A window grows from their border to the nearest sure piece start on each
+    side. Pieces outside it are the same in the parts and in the whole, so
+    their ids stay; only the window is encoded again. A part without a sure
+    start lies in the window as a whole, so it waits without ids until then.
     """
     (a, a_ids), (b, b_ids) = left, right
-    width = 64
-    while True:
-        from_left = max(0, len(a) - width)
-        starts = [m.start() for m in SURE_START.finditer(a, from_left)]
-        end = SURE_START.search(b, 0, min(len(b), width))
-        cut_a = starts[-1] if starts else 0 if from_left == 0 else None
-        cut_b = end.start() if end else len(b) if width >= len(b) else None
-        if cut_a is not None and cut_b is not None:
-            break
-        width *= 2
-    keep_a = len(a_ids) - _tail(a_ids, len(a[cut_a:].encode()), path)
-    skip_b = _head(b_ids, len(b[:cut_b].encode()), path)
-    middle = _ids(a[cut_a:] + b[:cut_b], path)
-    return a + b, np.concatenate([a_ids[:keep_a], middle, b_ids[skip_b:]])
+    if a_ids is None and b_ids is None:
+        return a + b, None
+    cut_a = 0 if a_ids is None else _LAST_START.search(a).start()
+    cut_b = len(b) if b_ids is None else _FIRST_START.search(b).start()
+    ids = [_ids(a[cut_a:] + b[:cut_b], path)]
+    if a_ids is not None:
+        ids.insert(0, a_ids[: len(a_ids) - _tail(a_ids, len(a[cut_a:].encode()), path)])
+    if b_ids is not None:
+        ids.append(b_ids[_head(b_ids, len(b[:cut_b].encode()), path) :])
+    return a + b, np.concatenate(ids)
 
 
 def encode_tree(text: str, path: str, leaf: int = LEAF) -> np.ndarray:
@@ -74,11 +88,13 @@ def encode_tree(text: str, path: str, leaf: int = LEAF) -> np.ndarray:
 
     def part(start: int, end: int) -> Part:
         if end - start <= leaf:
-            return text[start:end], _ids(text[start:end], path)
+            piece = text[start:end]
+            return piece, _ids(piece, path) if _FIRST_START.search(piece) else None
         middle = (start + end) // 2
         return join_parts(part(start, middle), part(middle, end), path)
 
-    return part(0, len(text))[1]
+    whole, ids = part(0, len(text))
+    return _ids(whole, path) if ids is None else ids
 
 
 def decode_tree(ids: np.ndarray, path: str, leaf: int = LEAF) -> bytes:

@@ -188,6 +188,25 @@ def test_tree_encoding_equals_encoding_at_once(docs, texts):
     assert ids.select("text", bpe.decoded(F.col("ids")).cast("string").alias("back")).filter("coalesce(text, '') <> back").count() == 0
 
 
+def test_long_texts_without_spaces_are_encoded_about_once(monkeypatch):
+    path = os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")
+    rng, direct, encoded = random.Random(3), bpe._ids, []
+    monkeypatch.setattr(bpe, "_ids", lambda text, path: encoded.append(len(text)) or direct(text, path))
+    stops = "".join(rng.choice("的一是不了人我在有他。") for _ in range(100_000))
+    for text, most in [(stops, 1.1), ("的" * 100_000, 1.1), ("a b" + "x" * 100_000, 3)]:
+        encoded.clear()
+        assert bpe.encode_tree(text, path, leaf=1000).tolist() == rank_encoding(path).encode_ordinary(text)
+        assert sum(encoded) <= most * len(text)
+
+
+def test_white_space_too_long_for_the_pattern_is_encoded():
+    path = os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")
+    for text in ["a" + " " * 20_000 + "b", "\n" * 10_000 + "b " + " \n" * 9000]:
+        assert bpe.encode_tree(text, path).tolist() == rank_encoding(path).encode_ordinary(text)
+    longer = "a" + " " * 1_500_000 + "b"
+    assert bpe.decode_tree(bpe.encode_tree(longer, path), path) == longer.encode()
+
+
 def test_windows_of_earlier_documents_are_removed(docs, texts, empty):
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in texts.items()}
     least: dict[tuple, int] = {}
