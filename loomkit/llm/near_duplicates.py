@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,10 @@ from loomkit.llm.rows import BATCH_ROWS, passes, written
 TREES, LONGEST_PREFIX = 32, 8
 #: Texts that can be numbered in the 16 bits above a shingle's hash.
 NUMBERED = 1 << 16
-#: Texts of one candidate group that are compared at once; larger groups are split in blocks.
-BLOCK = 256
+#: Texts of one candidate group, and their bytes, that are compared at once; larger groups are split in blocks.
+BLOCK, BLOCK_BYTES = 1024, 8_000_000
+#: Text bytes of small candidate groups that share a task.
+POOLED_BYTES = 2_000_000
 #: Texts under one prefix whose sketches are compared at once.
 SKETCH_BLOCK = 2048
 #: Shared shingles that one matrix product covers.
@@ -75,7 +78,7 @@ def minima(shingles: np.ndarray, firsts: np.ndarray, count: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int, length: int) -> DataFrame:
-    """``doc``, ``same`` (equal for equal shingle sets), ``prefixes`` of all trees and a ``sketch`` of 8-bit minima.
+    """``doc``, ``n_bytes``, ``same`` (equal for equal shingle sets), ``prefixes`` of all trees and a ``sketch`` of 8-bit minima.
 
     Texts without words have no row.
     """
@@ -96,14 +99,15 @@ def signatures(docs: DataFrame, words: int, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc").take(pa.array(filled)),
+                    pc.binary_length(batch.column("text")).take(pa.array(filled)).cast(pa.int64()),
                     pa.array(same.view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(0, keys.size + 1, TREES, dtype=np.int32), keys.view(np.int64).ravel()),
                     pa.array([x.tobytes() for x in least.astype(np.uint8)], pa.binary()),
                 ],
-                ["doc", "same", "prefixes", "sketch"],
+                ["doc", "n_bytes", "same", "prefixes", "sketch"],
             )
 
-    return docs.mapInArrow(sign, "doc long, same long, prefixes array<long>, sketch binary")
+    return docs.mapInArrow(sign, "doc long, n_bytes long, same long, prefixes array<long>, sketch binary")
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -111,24 +115,20 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (np.count_nonzero(a == b, axis=-1) / a.shape[-1] * 256 - 1) / 255
 
 
-def in_blocks(members: DataFrame, group: str, most: int) -> DataFrame:
+def in_blocks(members: DataFrame, group: str, pooled: int) -> DataFrame:
     """Deals the members of groups to comparisons, named by ``task``, ``first`` and ``second``.
 
-    ``members`` has ``doc`` and the ``size`` of its group. Groups of up to
-    ``most`` members share tasks, whose number follows the number of members.
-    Larger ones are split in blocks, and every two blocks meet.
+    ``members`` has ``doc`` and the number of ``blocks`` of its group. Groups of
+    one block share ``pooled`` tasks. Of the others every two blocks meet.
     """
-    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = max(parts * 4, -(-members.count() // BATCH_ROWS))
-    last = F.ceil(F.col("size") / most).cast("int") - 1
-    placed = members.withColumns({"last": last, "block": F.pmod(F.xxhash64("doc"), last + 1).cast("int")})
-    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last")))).withColumns(
+    placed = members.withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
         {
-            "task": F.when(F.col("last") == 0, F.pmod(F.xxhash64(group), F.lit(shared))).otherwise(F.col(group)),
+            "task": F.when(F.col("blocks") == 1, F.pmod(F.xxhash64(group), F.lit(pooled))).otherwise(F.col(group)),
             "first": F.least("block", "other"),
             "second": F.greatest("block", "other"),
         }
-    ).drop("size", "last", "other")
+    ).drop("blocks", "other")
 
 
 def leader_links(classes: DataFrame, least_alike: float) -> DataFrame:
@@ -180,7 +180,9 @@ def joining_links(members: DataFrame, least_alike: float) -> DataFrame:
                     root[root == high] = low
         return pa.table({"doc": pa.array(joined[0], pa.int64()), "leader": pa.array(joined[1], pa.int64())})
 
-    return in_blocks(members, "prefix", SKETCH_BLOCK).groupBy("task", "first", "second").applyInArrow(compare, "doc long, leader long")
+    blocks = F.ceil(F.col("size") / SKETCH_BLOCK).cast("int")
+    pooled = 1 + members.count() // BATCH_ROWS
+    return in_blocks(members.withColumn("blocks", blocks).drop("size"), "prefix", pooled).groupBy("task", "first", "second").applyInArrow(compare, "doc long, leader long")
 
 
 def candidate_links(classes: DataFrame, least_alike: float) -> DataFrame:
@@ -287,8 +289,12 @@ def near_duplicates(
     # Five standard errors below the threshold, so that chance hides no pair.
     least_alike = threshold - 5 * (threshold * (1 - threshold) / (TREES * length)) ** 0.5
     grouped = connected(candidate_links(classes, least_alike), "doc", "leader").select(F.col("root").alias("component"), F.col("node").alias("doc"))
-    placed = written(grouped.join(grouped.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component"))
-    tasks = in_blocks(placed, "component", BLOCK)
+    sized = grouped.join(classes.select("doc", "n_bytes"), "doc")
+    sizes = sized.groupBy("component").agg(F.count(F.lit(1)).alias("size"), F.sum("n_bytes").alias("all_bytes"))
+    blocks = F.least("size", F.greatest(F.ceil(F.col("size") / BLOCK), F.ceil(F.col("all_bytes") / BLOCK_BYTES))).cast("int")
+    placed = written(sized.join(sizes.select("component", blocks.alias("blocks")), "component"))
+    pooled = 1 + (placed.agg(F.sum("n_bytes")).first()[0] or 0) // POOLED_BYTES
+    tasks = in_blocks(placed.drop("n_bytes"), "component", pooled)
     members = owners.filter("doc = first").select("doc", "copies")
     texts = usable.dropDuplicates(["doc"]).join(placed.select("doc"), "doc", "left_semi")
     linked = written(verified_links(tasks.join(members, "doc").join(texts, "doc"), words, threshold))

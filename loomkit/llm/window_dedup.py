@@ -16,6 +16,8 @@ from loomkit.llm.rows import packed, passes, unpacked
 
 #: Text bytes in which repeats are settled before hashes are sent.
 PASS_BYTES = 4_000_000
+#: Text bytes whose windows meet in one group.
+PART_BYTES = 16_000_000
 
 #: Windows of several texts that share a range of hash values, as flat
 #: little-endian arrays. ``lows`` has the low 16 bits of each window's word
@@ -111,7 +113,10 @@ def repeated_windows(docs: DataFrame, doc_id: str, text: str, window: int) -> Da
     ``places`` holds unsigned 32-bit integers. Hashes meet by their own part
     first; what is found goes on in parcels to the part of its document.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc"), F.col(f"`{text}`").alias("text"))
+    rows = rows.filter("doc is not null and text is not null")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(partitions, -(-(rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // PART_BYTES))
 
     schema = pa.schema([("part", pa.int32()), *[(n, pa.binary()) for n in ("docs", "highs", "counts", "lows", "hashes")]])
 
@@ -131,13 +136,14 @@ def repeated_windows(docs: DataFrame, doc_id: str, text: str, window: int) -> Da
             known.append((ids[again], places[again]))
         ids, places = (np.concatenate(c) for c in zip(*known))
         order = np.argsort(ids, kind="stable")
-        return pa.Table.from_pylist(list(_dealt((ids % parts)[order], ids[order], places[order])), schema)
+        ids, places = ids[order], places[order]
+        part = flat.mixed(ids.astype(np.uint64)) % np.uint64(parts)
+        return pa.Table.from_pylist(list(_dealt(part, ids, places)), schema)
 
     def gather(parcels: pa.Table) -> pa.Table:
         return _by_document(*(np.concatenate(c) for c in list(zip(*map(_opened, parcels.to_pylist())))[:2]))
 
-    rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc"), F.col(f"`{text}`").alias("text"))
-    dealt = rows.filter("doc is not null and text is not null").mapInArrow(deal, PARCEL)
+    dealt = rows.mapInArrow(deal, PARCEL)
     found = dealt.groupBy("part").applyInArrow(compare, PARCEL)
     return found.groupBy("part").applyInArrow(gather, "doc long, places binary")
 
@@ -151,9 +157,9 @@ def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str =
     windows merge into one removed run. All windows are judged on the input.
     ``kept_text`` joins the other words by one space.
 
-    Each window gets a rolling 64-bit hash. Hashes meet in ranges, as many as
-    the session's shuffle partitions, and a further hash deals them out, so two
-    different windows are confused only if both agree.
+    Each window gets a rolling 64-bit hash, and a further hash deals these to
+    groups. Their number follows the size of the texts, so a group does not grow
+    with the corpus.
 
     A null text has no words and keeps an empty text. A text shorter than the
     window stays as it is. Rows with equal ids never remove from each other;

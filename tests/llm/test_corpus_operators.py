@@ -142,8 +142,9 @@ def test_near_duplicates_equal_brute_force(docs, texts, empty):
     assert near_duplicates.near_duplicates(empty).collect() == []
 
 
-def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+@pytest.mark.parametrize(("limit", "value"), [("BLOCK", 7), ("BLOCK_BYTES", 9000), ("BLOCK_BYTES", 1)])
+def test_a_large_group_is_compared_in_blocks(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(near_duplicates, limit, value)
     rng = random.Random(3)
     base = _prose(rng, 300).split()
     near = [" ".join(base[:k] + ["changed"] + base[k + 1 :]) for k in range(0, 300, 10)]
@@ -207,7 +208,9 @@ def test_white_space_too_long_for_the_pattern_is_encoded():
     assert bpe.decode_tree(bpe.encode_tree(longer, path), path) == longer.encode()
 
 
-def test_windows_of_earlier_documents_are_removed(docs, texts, empty):
+@pytest.mark.parametrize("part_bytes", [window_dedup.PART_BYTES, 2000])
+def test_windows_of_earlier_documents_are_removed(docs, texts, empty, monkeypatch, part_bytes):
+    monkeypatch.setattr(window_dedup, "PART_BYTES", part_bytes)
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in texts.items()}
     least: dict[tuple, int] = {}
     for i in sorted(words):
