@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomkit.llm import flat
-from loomkit.llm.rows import packed, unpacked
+from loomkit.llm.rows import packed, unpacked, written
 
 #: What a text without any letter gets.
 UNDETERMINED = "und"
@@ -77,13 +77,21 @@ def _scaled(present: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = 400, landmarks: int = 48, ridge: float = 0.1, most_bytes: int = 100_000
+    labelled: DataFrame,
+    text: str = "text",
+    language: str = "lang",
+    sample: int = 400,
+    landmarks: int = 48,
+    ridge: float = 0.1,
+    most_bytes: int = 100_000,
+    most_texts: int = 4000,
 ) -> LanguageModel:
     """Learns from at most ``sample`` texts of each language, the first ``landmarks`` of which are landmarks.
 
     The sample is drawn by a hash of the texts, so it is the same on each run;
-    texts of more than ``most_bytes`` bytes are not drawn. These bounds keep the
-    sample small enough for the Spark driver. Rows without text or language are
+    texts of more than ``most_bytes`` bytes are not drawn. With many languages,
+    each gets an equal share of ``most_texts`` texts, at least one, and fewer
+    landmarks to match. These bounds keep the sample small enough for the Spark driver. Rows without text or language are
     left out. Without any labelled text, every prediction is undetermined.
     """
     rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("lang")).filter(
@@ -91,8 +99,10 @@ def fit(
     )
     keyed = rows.withColumn("key", F.xxhash64("text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    drawn = keyed.select("lang", "key").distinct().withColumn("rank", rank).filter(F.col("rank") <= sample)
-    found = keyed.join(F.broadcast(drawn), ["lang", "key"]).groupBy("lang", "rank").agg(F.min("text").alias("text"))
+    drawn = written(keyed.select("lang", "key").distinct().withColumn("rank", rank).filter(F.col("rank") <= sample))
+    each = max(1, min(sample, most_texts // max(1, drawn.filter("rank = 1").count())))
+    landmarks = max(1, landmarks * each // sample)
+    found = keyed.join(F.broadcast(drawn.filter(F.col("rank") <= each)), ["lang", "key"]).groupBy("lang", "rank").agg(F.min("text").alias("text"))
     known = found.toPandas().sort_values(["lang", "rank"])
     languages = sorted(known["lang"].unique())
     if not languages:

@@ -309,6 +309,44 @@ def test_languages_of_unseen_texts(spark, docs):
     assert language_id.identify(docs, nothing).filter("lang_pred <> 'und'").count() == 0
 
 
+def _grams(text: str) -> set[bytes]:
+    data = text.encode().lower()
+    return {data[i : i + n] for n in (1, 2, 3) for i in range(len(data) - n + 1)}
+
+
+def test_language_scores_equal_a_direct_kernel_regression(spark):
+    rng = random.Random(11)
+    labelled = [(lang, " ".join("".join(rng.choices(s, k=2)) for _ in range(6))) for lang, s in {"aa": "kalomi", "bb": "lostrung"}.items() for _ in range(12)]
+    model = language_id.fit(spark.createDataFrame(labelled, "lang string, text string"), sample=20, landmarks=20)
+    asked = ["kala lomi", "Strung lo", "mi ung ka xyz"]
+    found = language_id.identify(spark.createDataFrame(list(enumerate(asked)), "i int, text string"), model).orderBy("i").collect()
+
+    known = [_grams(t) for _, t in labelled]
+    every = set().union(*known)
+
+    def kernel(a: set[bytes], b: set[bytes]) -> float:
+        return len(a & b) / (len(a & every) * len(b)) ** 0.5
+
+    near = np.array([[kernel(a, b) for b in known] for a in known])
+    scores = []
+    for lang in ("aa", "bb"):
+        y = np.array([1.0 if own == lang else -1.0 for own, _ in labelled])
+        weights = near.T / 12
+        alpha = np.linalg.solve(weights @ near + 0.1 / len(known) * near, weights @ y)
+        scores.append([sum(kernel(_grams(t), k) * a for k, a in zip(known, alpha)) for t in asked])
+    best = np.array(scores)
+    assert [r["lang_pred"] for r in found] == [("aa", "bb")[j] for j in best.argmax(axis=0)]
+    assert np.allclose([r["score"] for r in found], np.clip((best.max(axis=0) + 1) / 2, 0, 1), atol=1e-3)
+
+
+def test_many_languages_share_the_sample(spark):
+    rows = [(f"l{i:02}", f"{chr(0x61 + i)}{chr(0x62 + i)} " * 5 + str(k)) for i in range(20) for k in range(9)]
+    table = spark.createDataFrame(rows, "lang string, text string")
+    for most in (40, 1):
+        model = language_id.fit(table, most_texts=most)
+        assert language_id.identify(table, model).filter("lang = lang_pred").count() == len(rows)
+
+
 def test_context_limits_equal_direct_sums(docs, empty):
     encoding = rank_encoding(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
     lengths = [len(encoding.encode_ordinary(r["text"] or "")) for r in docs.collect()]
