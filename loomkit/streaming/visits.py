@@ -26,7 +26,9 @@ def start_visit_matches(
     Visits come in order, gateway lines up to ``lateness`` after their event
     time; lines that come later, or before their own event time, take no part.
     Each side waits for the other only as long as a match can still come: both
-    watermarks and the time condition clear the join's state. A repeated row is
+    watermarks and the time condition clear the join's state. Both sides meet by
+    host and stretch of time, ``within`` long, so a line is compared with the
+    visits around it and not with all visits to its host. A repeated row is
     dropped while its first copy is remembered, and the output table takes each
     micro-batch once, so restarts add no pair and lose none.
     """
@@ -37,7 +39,11 @@ def start_visit_matches(
     # A minute more, as the watermark itself counts as late.
     lines = lines.select("log_id", "event_time", F.col("host").alias("line_host")).withWatermark("event_time", f"{lateness} 1 minute")
     lines = lines.dropDuplicatesWithinWatermark(["log_id"])
-    follows = F.expr(f"host = line_host and event_time >= visited_at and event_time <= visited_at + interval {within}")
+    stretch = f"div greatest(unix_micros(timestamp_micros(0) + interval {within}), 1)"
+    reached = f"explode(sequence(unix_micros(visited_at) {stretch}, unix_micros(visited_at + interval {within}) {stretch}))"
+    visits = visits.select("visit_id", "visited_at", "host", F.expr(reached).alias("stretch"))
+    lines = lines.withColumn("line_stretch", F.expr(f"unix_micros(event_time) {stretch}"))
+    follows = F.expr(f"host = line_host and stretch = line_stretch and event_time >= visited_at and event_time <= visited_at + interval {within}")
     pairs = visits.join(lines, follows).select("visit_id", "log_id")
     writer = pairs.writeStream.format("parquet").option("path", out_dir).outputMode("append")
     return start(writer, checkpoint_dir, until_caught_up)
