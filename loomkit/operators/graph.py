@@ -18,16 +18,20 @@ current round.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomkit.operators.relational import MAX_BROADCAST_BYTES, estimated_bytes, pairs_within
+from loomkit.operators.relational import estimated_bytes, pairs_within
 from loomkit.sinks.workspace import ensure_checkpoint_dir
 
 #: Persons listing one friend that are paired with the others in one task.
 LISTERS_PER_BLOCK = 5_000
+#: Ranks above this many bytes are not shipped to every task, as each round ships them again.
+MAX_SHIPPED_RANKS = 4 * 1024 * 1024
 
 
 def parse_lists(lists: DataFrame, *keep: str) -> DataFrame:
@@ -194,12 +198,23 @@ def connected_components(e: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _kept_partitioning(spark: SparkSession) -> Iterator[None]:
+    """Inside, a checkpointed table stays known as partitioned and sorted by its key; adaptive plans forget it."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def pagerank(
     e: DataFrame,
     names: DataFrame,
     damping: float = 0.85,
     rel_tol: float = 1e-7,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    max_broadcast_bytes: int = MAX_SHIPPED_RANKS,
 ) -> DataFrame:
     """person, rank: PageRank over directed edges, dangling rank spread evenly.
 
@@ -211,8 +226,8 @@ def pagerank(
     The edge table never moves after it is built. When the ranks table (one
     row per node) measures under ``max_broadcast_bytes`` it is shipped to
     every task; otherwise the edges are hash-partitioned by source once and
-    each round re-partitions only the ranks the same way, so the join with
-    the edges is local either way. Contributions are summed per target with
+    each round's ranks come out partitioned the same way, so the join with
+    the edges is local either way, and no ranks pass through the driver. Contributions are summed per target with
     partial aggregation before their shuffle, so a node listed by very many
     others costs one row per task. Every node also has a self-edge of weight 0
     that carries its old rank and whether it is dangling, so a round reads
@@ -243,17 +258,22 @@ def pagerank(
     ranks = names.select(F.col("person").alias("src"), F.lit(1.0 / n).alias("rank"))
     small = estimated_bytes(ranks) <= max_broadcast_bytes
     graph_edges = links.unionByName(selves)
-    if not small:
-        graph_edges = graph_edges.repartition(parts, "src")
-        ranks = ranks.repartition(parts, "src")
-    graph_edges = graph_edges.checkpoint()
-    ranks = ranks.checkpoint()
-    dangling = (
-        selves.filter("dangling").count() / n
-    )
+    dangling = selves.filter("dangling").count() / n
+    if small:
+        return _settled_ranks(graph_edges.checkpoint(), ranks.checkpoint(), n, dangling, damping, rel_tol, ship=True)
+    with _kept_partitioning(spark):
+        graph_edges = graph_edges.repartition(parts, "src").sortWithinPartitions("src").checkpoint()
+        ranks = ranks.repartition(parts, "src").checkpoint()
+        return _settled_ranks(graph_edges, ranks, n, dangling, damping, rel_tol, ship=False)
+
+
+def _settled_ranks(
+    graph_edges: DataFrame, ranks: DataFrame, n: int, dangling: float, damping: float, rel_tol: float, ship: bool
+) -> DataFrame:
+    """person, rank after the last round; with ``ship`` every task gets all ranks."""
     while True:
         base = (1.0 - damping) / n + damping * dangling / n
-        shipped = F.broadcast(ranks) if small else ranks
+        shipped = F.broadcast(ranks) if ship else ranks.hint("merge")
         moved = graph_edges.join(shipped, "src").groupBy("dst").agg(
             F.sum(F.col("w") * F.col("rank")).alias("inflow"),
             F.sum(F.when(F.col("is_self"), F.col("rank"))).alias("old"),
@@ -264,10 +284,7 @@ def pagerank(
             (F.lit(base) + damping * F.col("inflow")).alias("rank"),
             "old",
             "dangling",
-        )
-        if not small:
-            new = new.repartition(parts, "src")
-        new = new.checkpoint()
+        ).checkpoint()
         stats = new.select(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
@@ -275,8 +292,7 @@ def pagerank(
         ranks = new.select("src", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["change"] <= rel_tol:
-            break
-    return ranks.select(F.col("src").alias("person"), "rank")
+            return ranks.select(F.col("src").alias("person"), "rank")
 
 
 def hops_from(e: DataFrame, start: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import deque
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import ODD
 from loomkit.operators import graph
@@ -161,3 +162,16 @@ def test_chain_components_converge(spark):
     got = graph.connected_components(graph.edges(lists), graph.nodes(lists)).collect()
     assert {r["component"] for r in got} == {"n0000"}
     assert {r["size"] for r in got} == {201}
+
+
+def test_many_ranks_do_not_pass_through_the_driver(spark, monkeypatch):
+    """A ring of 50,000 long names: all ranks are equal, and no round ships them to every task."""
+    shipped = []
+    monkeypatch.setattr(F, "broadcast", lambda df: shipped.append(df) or df)
+    name = lambda i: F.concat(F.lit("n" * 100), i.cast("string"))
+    ring = spark.range(50_000).select(name(F.col("id")).alias("person"), name((F.col("id") + 1) % 50_000).alias("friend"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    low, high, n = graph.pagerank(ring, ring.select("person")).agg(F.min("rank"), F.max("rank"), F.count("*")).first()
+    assert n == 50_000 and abs(low * n - 1) < 1e-9 and abs(high * n - 1) < 1e-9
+    assert not shipped
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
