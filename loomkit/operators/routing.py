@@ -98,17 +98,20 @@ def mentions(texts: DataFrame, text: str, terms: DataFrame, term: str, gram: int
     Comparing all texts with all terms would not scale. A term is looked up
     under the one of its ``gram``-character pieces that the fewest texts have,
     and only texts with that piece are searched. Shorter terms are looked up
-    whole. Empty terms are left out.
+    whole. Empty terms are left out. Pieces stand beside the number of their
+    text, since a long text has as many pieces as characters.
     """
     pieces = lambda c, n: F.array_distinct(F.transform(F.sequence(F.lit(1), F.char_length(c) - n + 1), lambda i: F.substr(c, i, n)))
     a, b = F.col("_text"), F.col("_term")
     distinct_texts = texts.select(F.col(text).alias("_text")).filter(F.char_length(text) > 0).distinct()
+    numbered = materialize(distinct_texts.select(F.monotonically_increasing_id().alias("_id"), a))
     needed = terms.select(F.col(term).alias("_term")).filter(F.char_length(term) > 0).distinct()
     needed = needed.withColumn("_n", F.least(F.char_length(b), F.lit(gram)))
     lengths = F.sequence(F.lit(1), F.least(F.char_length(a), F.lit(gram)))
-    found = materialize(distinct_texts.select(a, F.explode(F.flatten(F.transform(lengths, lambda n: pieces(a, n)))).alias("_piece")))
+    found = materialize(numbered.select("_id", F.explode(F.flatten(F.transform(lengths, lambda n: pieces(a, n)))).alias("_piece")))
     frequency = found.groupBy("_piece").agg(F.count(F.lit(1)).alias("_texts"))
     choices = needed.select(b, F.explode(pieces(b, F.col("_n"))).alias("_piece")).join(frequency, "_piece", "left")
     # A piece that no text has rules the term out; it counts as the rarest.
     rarest = choices.groupBy("_term").agg(F.min_by("_piece", F.struct(F.coalesce("_texts", F.lit(0)), "_piece")).alias("_piece"))
-    return found.join(rarest, "_piece").filter(F.contains(a, b)).select(a.alias(text), b.alias(term))
+    likely = found.join(rarest, "_piece").select("_id", b)
+    return numbered.join(likely, "_id").filter(F.contains(a, b)).select(a.alias(text), b.alias(term))

@@ -6,9 +6,12 @@ import duckdb
 import pytest
 
 from conftest import ODD, SMALL, duck, rows, same_rows
+from loomkit.operators import routing
+from loomkit.operators.relational import estimated_bytes
 from loomkit.operators.routing import longest_ending, mentions
 from loomkit.plans import corpus as C
 from loomkit.plans import listing, listing_sql, search, search_sql
+from loomkit.sinks.workspace import materialize
 from loomkit.sources import corpus
 
 
@@ -49,3 +52,13 @@ def test_replaced_runs(spark, scratch):
     table.selectExpr("path", "is_dir", "timestamp_seconds(m) modified", "10L length", "cast(3 as smallint) replication").write.parquet(f"{scratch}/fs_listing.parquet")
     found = {r["path"]: (r["n_files"], int(r["freed_bytes"])) for r in listing.old_runs_cleanup_plan(spark, str(scratch)).collect()}
     assert found == {"/d/run-1": (3, 90), "/d/run-2": (1, 30)}
+
+
+def test_a_long_text_is_not_repeated_for_each_of_its_pieces(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(routing, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    long = "".join(chr(0x4E00 + i) for i in range(5_000))
+    table = lambda *values: spark.createDataFrame([(v,) for v in values], "x string")
+    found = mentions(table(long, "short"), "x", table(long[40:60], long[7], "hor", "none").toDF("y"), "y")
+    assert sorted(rows(found)) == sorted([(long, long[40:60]), (long, long[7]), ("short", "hor")])
+    assert sum(estimated_bytes(df) for df in kept) < 1_000_000
