@@ -25,11 +25,11 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomkit.operators.relational import estimated_bytes, pairs_within
-from loomkit.sinks.workspace import ensure_checkpoint_dir
+from loomkit.operators.relational import estimated_bytes, pairs_within, partner_counts, tasks_for_pairs
+from loomkit.sinks.workspace import ensure_checkpoint_dir, materialize
 
-#: Persons listing one friend that are paired with the others in one task.
-LISTERS_PER_BLOCK = 5_000
+#: Persons listing one friend that are paired with as many others under one key.
+LISTERS_PER_BLOCK = 1_000
 #: Ranks above this many bytes are not shipped to every task, as each round ships them again.
 MAX_SHIPPED_RANKS = 4 * 1024 * 1024
 
@@ -95,23 +95,25 @@ def shared_friend_rows(e: DataFrame, listers: int = LISTERS_PER_BLOCK) -> DataFr
 
 def common_friends(e: DataFrame) -> DataFrame:
     """a, b, common (ascending), n_common for every pair sharing a listed friend."""
-    rows = shared_friend_rows(e)
-    return rows.groupBy("a", "b").agg(
-        F.sort_array(F.collect_list("friend")).alias("common"), F.count(F.lit(1)).alias("n_common")
-    )
+    e = materialize(e)
+    with tasks_for_pairs(e, "friend"):
+        return materialize(
+            shared_friend_rows(e).groupBy("a", "b").agg(
+                F.sort_array(F.collect_list("friend")).alias("common"), F.count(F.lit(1)).alias("n_common")
+            )
+        )
 
 
 def suggestions(e: DataFrame, k: int) -> DataFrame:
     """person, rank, suggestion, shared: up to k non-listed persons by shared friends."""
-    counts = shared_friend_rows(e).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-    both = counts.select(F.col("a").alias("person"), F.col("b").alias("suggestion"), "shared").union(
-        counts.select(F.col("b").alias("person"), F.col("a").alias("suggestion"), "shared")
-    )
+    e = materialize(e)
+    both = partner_counts(shared_friend_rows(e), "person", "suggestion", "shared")
     listed = e.select("person", F.col("friend").alias("suggestion"))
     fresh = both.join(listed, ["person", "suggestion"], "left_anti")
     w = Window.partitionBy("person").orderBy(F.col("shared").desc(), F.col("suggestion").asc())
     ranked = fresh.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("person", F.col("rank").cast("int").alias("rank"), "suggestion", "shared")
+    with tasks_for_pairs(e, "friend"):
+        return materialize(ranked.select("person", F.col("rank").cast("int").alias("rank"), "suggestion", "shared"))
 
 
 def degrees(e: DataFrame, names: DataFrame) -> DataFrame:

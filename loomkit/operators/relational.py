@@ -13,7 +13,8 @@ before the shuffle, so a giant group moves k rows per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from loomkit.sinks.workspace import materialize
 
 # Dimensions above this many bytes of column data are not broadcast.
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+#: Pairs of group members that one task makes and counts.
+PAIRS_PER_TASK = 1_000_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -62,16 +65,48 @@ def pairs_within(df: DataFrame, group: str, member: str, per_block: int) -> Data
     """``group``, a, b for every two members a < b of a group; rows of ``df`` are distinct.
 
     The members of a group are split into blocks of about ``per_block``, and
-    each block meets all members in a task of its own, so the pairs of a very
+    every two blocks meet under a key of their own, so the pairs of a very
     large group are spread over many tasks.
     """
     blocks = df.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / per_block).cast("int").alias("blocks"))
     sized = df.join(blocks, group)
-    block = F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")
-    left = sized.select(F.col(member).alias("a"), group, block.alias("block"))
+    own = F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    right = sized.select(F.col(member).alias("b"), group, every.alias("block"))
-    return left.join(right, [group, "block"]).filter(F.col("a") < F.col("b")).select(group, "a", "b")
+    left = sized.select(F.col(member).alias("a"), group, own.alias("block"), every.alias("other"))
+    right = sized.select(F.col(member).alias("b"), group, every.alias("block"), own.alias("other"))
+    # Shipping one side whole would leave all pairs of a stretch of rows to one task.
+    pairs = left.join(right.hint("merge"), [group, "block", "other"])
+    return pairs.filter(F.col("a") < F.col("b")).select(group, "a", "b")
+
+
+@contextmanager
+def tasks_for_pairs(df: DataFrame, group: str) -> Iterator[None]:
+    """Inside, shuffles have a task for every ``PAIRS_PER_TASK`` pairs within the groups of ``df``.
+
+    A few rows make very many pairs, so neither the bytes of the rows nor a
+    fixed number of tasks bounds what a task holds. Tables must be computed
+    inside, as :func:`materialize` does.
+    """
+    conf = df.sparkSession.conf
+    members = F.count(F.lit(1)).cast("double")
+    pairs = df.groupBy(group).agg((members * members / 2).alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+    tasks = max(int(pairs / PAIRS_PER_TASK) + 1, df.sparkSession.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
+def partner_counts(pairs: DataFrame, member: str, partner: str, n: str) -> DataFrame:
+    """``member``, ``partner`` and ``n``, the number of rows of that pair, for each pair a, b both ways round."""
+    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias(n))
+    ways = F.array(*[F.struct(F.col(x).alias(member), F.col(y).alias(partner), n) for x, y in ("ab", "ba")])
+    return counts.select(F.inline(ways))
 
 
 def top_per_group(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import ODD
-from loomkit.operators import graph
+from loomkit.operators import graph, relational
 from loomkit.plans import friends as FR
 
 
@@ -175,3 +175,15 @@ def test_many_ranks_do_not_pass_through_the_driver(spark, monkeypatch):
     assert n == 50_000 and abs(low * n - 1) < 1e-9 and abs(high * n - 1) < 1e-9
     assert not shipped
     assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+
+
+def test_pairs_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    """60 persons who list one friend make 1,770 pairs, far more than their few rows suggest."""
+    monkeypatch.setattr(relational, "PAIRS_PER_TASK", 100)
+    e = spark.range(60).select(F.format_string("p%02d", "id").alias("person"), F.lit("star").alias("friend"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = graph.common_friends(e)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60 * 59 // 2 and max(sizes) < 200
+    assert graph.suggestions(e, 3).filter("shared = 1").count() == 60 * 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
