@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.operators.relational import best_per_group, lookup_join, pairs_within, top_per_group
-from loomkit.sinks.workspace import fresh_dir
+from loomkit.operators.relational import best_per_group, lookup_join, pairs_within, partner_counts, tasks_for_pairs, top_per_group
+from loomkit.sinks.workspace import fresh_dir, materialize
 from loomkit.sources.tables import read_table
 
-#: Products of one order that are paired with the others in one task.
-PRODUCTS_PER_BLOCK = 5_000
+#: Products of one order that are paired with as many others under one key.
+PRODUCTS_PER_BLOCK = 1_000
 LINE_COLUMNS = ["line_id", "order_id", "product_id", "quantity", "amount", "entered_at"]
 
 
@@ -153,9 +153,9 @@ def products_bought_together(spark: SparkSession, tables_dir: str, k: int = 5) -
     shuffled, so a product that is in most orders costs one row per partner and task.
     """
     lines = order_lines(spark, tables_dir).filter(F.col("product_id").isNotNull())
-    contents = lines.select("order_id", "product_id").distinct()
+    contents = materialize(lines.select("order_id", "product_id").distinct())
     pairs = pairs_within(contents, "order_id", "product_id", PRODUCTS_PER_BLOCK)
-    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_orders"))
-    both = counts.toDF("product_id", "partner_id", "n_orders").union(counts.select("b", "a", "n_orders"))
+    both = partner_counts(pairs, "product_id", "partner_id", "n_orders")
     best = top_per_group(both, ["product_id"], [F.col("n_orders").desc(), F.col("partner_id").asc()], k)
-    return best.select("product_id", F.col("rank").cast("int").alias("rank"), "partner_id", "n_orders")
+    with tasks_for_pairs(contents, "order_id"):
+        return materialize(best.select("product_id", F.col("rank").cast("int").alias("rank"), "partner_id", "n_orders"))

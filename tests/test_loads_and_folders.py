@@ -7,9 +7,11 @@ import itertools
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from conftest import ODD, SMALL
+from loomkit.operators import relational
 from loomkit.plans import corpus, folders, merges, orders, traffic
 from loomkit.sinks.fs import list_names
 from loomkit.sources.files import list_files, list_tree, pack_files, read_delimited
@@ -175,3 +177,13 @@ def test_compacted_lines_keep_a_leading_feff_in_many_files(spark, scratch):
     got = corpus.compact_small_files(spark, str(scratch), out_dir=str(scratch / "out"), target_bytes=100).collect()
     assert {(r["line"], r["n"]) for r in got} == {(line, 1) for line in lines}
     assert len([n for n in list_names(spark, str(scratch / "out")) if n.startswith("part-")]) > 3
+
+
+def test_the_pairs_of_a_large_order_are_dealt_by_their_number(spark, scratch, monkeypatch):
+    """An order of 60 products has 1,770 pairs, for 18 tasks of 100."""
+    monkeypatch.setattr(relational, "PAIRS_PER_TASK", 100)
+    lines = spark.range(60).select(F.lit("o").alias("order_id"), F.format_string("p%02d", "id").alias("product_id"))
+    lines.write.parquet(f"{scratch}/order_lines.parquet")
+    found = orders.products_bought_together(spark, str(scratch), k=3)
+    assert found.rdd.getNumPartitions() >= 18
+    assert found.filter("n_orders = 1").count() == 60 * 3
