@@ -129,6 +129,26 @@ def test_repeated_strings_are_removed_everywhere(docs, texts, empty):
     assert suffix_dedup.remove_repeated_strings(empty).collect() == []
 
 
+def test_a_passage_in_very_many_texts_is_never_merged_at_once(spark, monkeypatch):
+    """Made-up texts: one passage among different words in each, copied with a few of them now and then."""
+    limit, sent, stretches = 20_000, [], suffix_dedup._stretches
+    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", limit)
+    monkeypatch.setattr(suffix_dedup, "_stretches", lambda *args: sent.append(stretches(*args)) or sent[-1])
+    rng = random.Random(4)
+    passage = _prose(rng, 50)
+    around = [(_prose(rng, 60), _prose(rng, 60)) for _ in range(400)]
+    texts = {i: f"{before} {passage} {after}" for i, (before, after) in enumerate(around)}
+    for i in range(0, 400, 9):
+        k = rng.randrange(len(around[i][0]))
+        texts[1000 + i] = f"{_prose(rng, 40)} {around[i][0][k:]} {passage} {around[i][1][: rng.randrange(300)]} {_prose(rng, 40)}"
+    seen = Counter(t.encode()[i : i + 400] for t in texts.values() for i in range(len(t.encode()) - 399))
+    rows = suffix_dedup.remove_repeated_strings(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: bytes(r["kept"]) for r in rows} == {i: _without(t.encode(), 400, seen) for i, t in texts.items()}
+    assert sum(r["n_removed"] > 0 for r in rows) > 40
+    sizes = [r["size"] for df in sent for r in df.filter("bucket is not null").groupBy("bucket").agg(F.sum(F.octet_length("bytes")).alias("size")).collect()]
+    assert 0 < max(sizes) < 5 * limit
+
+
 def test_near_duplicates_equal_brute_force(docs, texts, empty):
     sets = {}
     for i, text in texts.items():
